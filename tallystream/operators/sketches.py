@@ -54,7 +54,7 @@ def heavy_hitters(df: DataFrame, item: str, support: float = 0.01, counters: int
     reported when its estimate reaches support * N minus that error, which finds
     every item above the support and none below half of it when
     counters >= 2 / support."""
-    schema = f"{item} {df.schema[item].simpleString()}, __c long"
+    schema = f"{item} {df.schema[item].dataType.simpleString()}, __c long"
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = pd.Series(dtype="int64")
