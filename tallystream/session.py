@@ -88,3 +88,11 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of a folder (empty when it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
