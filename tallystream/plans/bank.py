@@ -139,3 +139,15 @@ def approx_distinct_senders(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of distinct senders per day."""
     from tallystream.operators.sketches import daily_distinct
     return daily_distinct(_transfers(spark, folder), [], "from_account", "senders")
+
+
+def balance_upsert(spark: SparkSession, folder: str, cutoff: dt.datetime = MIDPOINT, table: str | None = None) -> DataFrame:
+    """The balance table of the records before `cutoff`, merged with the batch of
+    records at or after it; `touched` marks accounts the batch changed."""
+    from tallystream.operators.retries import merge_balances
+    from tallystream.session import run_folder
+    recs = _transfers(spark, folder)
+    table = table or run_folder(spark, "balances")
+    merge_balances(spark, table, ledger.split_legs(recs.filter(F.col("ts") < F.lit(cutoff))), 0)
+    latest = merge_balances(spark, table, ledger.split_legs(recs.filter(F.col("ts") >= F.lit(cutoff))), 1)
+    return spark.read.parquet(latest).select("account", to_double("balance").alias("balance"), "touched")

@@ -95,3 +95,12 @@ def music_charts_job(spark: SparkSession, folder: str, work: str | None = None)
     work = work or run_folder(spark, "charts")
     stables.run_music_charts(spark, folder, work)
     return stables.read_music_charts(spark, work)
+
+
+def gated_ledger_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Streaming funds-checked ledger with retries; returns the final balances."""
+    from tallystream.operators.ledger import opening_balances
+    from tallystream.sources.tables import read_table
+    work = work or run_folder(spark, "gated-ledger")
+    sledger.run_gated_ledger(spark, folder, work, opening_balances(read_table(spark, folder, "accounts")))
+    return sledger.read_gated_ledger(spark, work).select("account", to_double("balance").alias("balance"))

@@ -16,6 +16,19 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
 
+def stage_batch(spark: SparkSession, df: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Write a micro-batch's input to `table/batch=<id>` and read it back, through
+    the job's own session, as a plain batch table.
+
+    The session a streaming query hands to `foreachBatch` is a clone with adaptive
+    execution switched off; work done on the staged copy in the job's session gets
+    adaptive execution (partition coalescing, runtime broadcast, skew splits) and
+    file statistics. A replayed batch rewrites the same folder."""
+    path = f"{table}/batch={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def committed_batches(spark: SparkSession, table: str) -> list[int]:
     ids = []
     for name in list_dirs(spark, table):

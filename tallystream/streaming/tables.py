@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tallystream.functions.columns import window_key
 from tallystream.operators import changelog, charts, enrich, views
 from tallystream.sources.tables import records, stream_table
-from tallystream.streaming.store import previous_version, read_batches, read_latest, run_to_completion, write_batch
+from tallystream.streaming.store import (previous_version, read_batches, read_latest, run_to_completion,
+                                         stage_batch, write_batch)
 
 COUNT_SCHEMA = "region string, window_start timestamp, window_end timestamp, views long"
 STREAM_TIME_SCHEMA = "partition int, stream_time timestamp"
@@ -34,7 +35,8 @@ def run_order_enrichment(spark: SparkSession, source: str, work: str, max_files:
     orders = stream_table(spark, source, "shop_orders", max_files).dropDuplicates(["partition", "offset"])
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        s = df.sparkSession
+        s = spark
+        df = stage_batch(spark, df, f"{work}/input", batch_id)
         customers = changelog.latest_by_key(records(s, source, "shop_customers"), "customer_id", "customer")
         products = changelog.latest_by_key(records(s, source, "shop_products"), "product_id", "product")
         out = enrich.enrich_orders(df, customers, products)
@@ -61,20 +63,21 @@ def run_region_views(spark: SparkSession, source: str, work: str, size: str = "2
               .withWatermark("ts", f"{grace_minutes} minutes"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        s = df.sparkSession
+        s = spark
+        df = stage_batch(spark, df, f"{work}/input", batch_id)
         prev_counts = previous_version(s, f"{work}/counts", batch_id)
         prev_time = previous_version(s, f"{work}/stream_time", batch_id)
         counts = s.read.parquet(prev_counts).drop("batch_id") if prev_counts else s.createDataFrame([], COUNT_SCHEMA)
         seen = s.read.parquet(prev_time).drop("batch_id") if prev_time else s.createDataFrame([], STREAM_TIME_SCHEMA)
         regioned = views.views_with_region(df, records(s, source, "user_profiles"))
         timed = views.with_stream_time(regioned).join(seen.withColumnRenamed("stream_time", "__seen"), "partition", "left")
-        timed = timed.withColumn("stream_time", F.greatest("stream_time", "__seen")).drop("__seen")
+        timed = timed.withColumn("stream_time", F.greatest("stream_time", "__seen")).drop("__seen").persist()
         w = F.window("ts", size, slide)
         closes = F.col("w.end") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(grace_minutes))
         added = (timed.filter(F.col("region").isNotNull()).select("region", "stream_time", w.alias("w"))
                  .filter(closes > F.col("stream_time"))
                  .groupBy("region", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
-                 .agg(F.count(F.lit(1)).alias("views")))
+                 .agg(F.count(F.lit(1)).alias("views"))).persist()
         merged = (counts.unionByName(added)
                   .groupBy("region", "window_start", "window_end").agg(F.sum("views").cast("long").alias("views")))
         merged.persist()
@@ -85,7 +88,8 @@ def run_region_views(spark: SparkSession, source: str, work: str, size: str = "2
         new_time = (timed.groupBy("partition").agg(F.max("stream_time").alias("stream_time"))
                     .unionByName(seen).groupBy("partition").agg(F.max("stream_time").alias("stream_time")))
         write_batch(new_time, f"{work}/stream_time", batch_id)
-        merged.unpersist()
+        for cached in (merged, added, timed):
+            cached.unpersist()
 
     _run(stream, sink, f"{work}/checkpoint")
 
@@ -109,7 +113,8 @@ def run_music_charts(spark: SparkSession, source: str, work: str, k: int = 5, ma
     plays = stream_table(spark, source, "plays", max_files).dropDuplicates(["partition", "offset"])
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        s = df.sparkSession
+        s = spark
+        df = stage_batch(spark, df, f"{work}/input", batch_id)
         prev = previous_version(s, f"{work}/counts", batch_id)
         counts = s.read.parquet(prev).drop("batch_id") if prev else s.createDataFrame([], SONG_COUNT_SCHEMA)
         batch_counts = charts.song_play_counts(charts.plays_with_song(charts.chartable_plays(df), records(s, source, "songs")))
