@@ -67,6 +67,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small marker file; used to record that a step finished."""
     fs, p = _fs(spark, path)

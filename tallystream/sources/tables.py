@@ -103,11 +103,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one table of a folder as a stream of appended files."""
-    r = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Read one table as a stream of appended files. The table is either a folder
+    `<name>.parquet/` that writers append files to, or a single file of that name
+    in `folder`."""
+    from tallystream.session import is_dir
+    r = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    path = table_path(folder, name)
+    if is_dir(spark, path):
+        return r.parquet(path)
+    return r.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def distinct_records(df: DataFrame, keys: tuple[str, ...] | list[str] = ("partition", "offset")) -> DataFrame:
