@@ -53,7 +53,8 @@ def overdraft_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def balances_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = MIDPOINT) -> DataFrame:
     """Balances counting only records logged at or before `as_of`."""
-    return _double_balance(ledger.balances_as_of(_transfers(spark, folder), as_of))
+    recs = records(spark, folder, "transfers", F.col("ts") <= F.lit(as_of))
+    return _double_balance(ledger.balances_as_of(recs, as_of))
 
 
 def balance_lookup(spark: SparkSession, folder: str, accounts: DataFrame | None = None) -> DataFrame:
@@ -146,8 +147,9 @@ def balance_upsert(spark: SparkSession, folder: str, cutoff: dt.datetime = MIDPO
     records at or after it; `touched` marks accounts the batch changed."""
     from tallystream.operators.retries import merge_balances
     from tallystream.session import run_folder
-    recs = _transfers(spark, folder)
+    before = records(spark, folder, "transfers", F.col("ts") < F.lit(cutoff))
+    batch = records(spark, folder, "transfers", F.col("ts") >= F.lit(cutoff))
     table = table or run_folder(spark, "balances")
-    merge_balances(spark, table, ledger.split_legs(recs.filter(F.col("ts") < F.lit(cutoff))), 0)
-    latest = merge_balances(spark, table, ledger.split_legs(recs.filter(F.col("ts") >= F.lit(cutoff))), 1)
+    merge_balances(spark, table, ledger.split_legs(before), 0)
+    latest = merge_balances(spark, table, ledger.split_legs(batch), 1)
     return spark.read.parquet(latest).select("account", to_double("balance").alias("balance"), "touched")

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from tallystream.operators import changelog, charts
 from tallystream.operators.sketches import daily_quantiles, heavy_hitters
-from tallystream.sources.tables import records
+from tallystream.sources.tables import distinct_records, read_table, records
 
 
 def _with_song(spark: SparkSession, folder: str) -> DataFrame:
-    return charts.plays_with_song(charts.chartable_plays(records(spark, folder, "plays")), records(spark, folder, "songs"))
+    # Copies of a play get the same song and copies of a song record change
+    # nothing, so the lookup runs on the logs as read and copies are removed once,
+    # from its output.
+    plays = charts.chartable_plays(read_table(spark, folder, "plays"))
+    return distinct_records(charts.plays_with_song(plays, read_table(spark, folder, "songs")))
 
 
 def _counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +24,7 @@ def _counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def chartable_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Plays of at least 30 seconds."""
-    return charts.chartable_plays(records(spark, folder, "plays")).select("partition", "offset", "song_id", "duration", "ts")
+    return records(spark, folder, "plays", F.col("duration") >= 30_000).select("partition", "offset", "song_id", "duration", "ts")
 
 
 def plays_with_song(spark: SparkSession, folder: str) -> DataFrame:

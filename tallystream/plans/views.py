@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators import changelog, views
-from tallystream.sources.tables import records
+from tallystream.sources.tables import distinct_records, read_table, records
 
 
 def _regioned(spark: SparkSession, folder: str) -> DataFrame:
-    return views.views_with_region(records(spark, folder, "page_views"), records(spark, folder, "user_profiles"))
+    # Copies of a view get the same region and copies of a profile record change
+    # nothing, so the lookup runs on the logs as read and copies are removed once,
+    # from its output.
+    return distinct_records(views.views_with_region(read_table(spark, folder, "page_views"),
+                                                    read_table(spark, folder, "user_profiles")))
 
 
 def views_with_region(spark: SparkSession, folder: str) -> DataFrame:

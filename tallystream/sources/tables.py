@@ -122,6 +122,11 @@ def distinct_records(df: DataFrame, keys: tuple[str, ...] | list[str] = ("partit
     return df.dropDuplicates(list(keys))
 
 
-def records(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A log table with redelivered copies removed."""
-    return distinct_records(read_table(spark, folder, name), RECORD_KEYS[name])
+def records(spark: SparkSession, folder: str, name: str, where=None) -> DataFrame:
+    """A log table with redelivered copies removed. A `where` condition is applied
+    before the copies are removed: copies are equal in every column, so this is
+    exact, and it lets the condition reach the parquet scan."""
+    df = read_table(spark, folder, name)
+    if where is not None:
+        df = df.filter(where)
+    return distinct_records(df, RECORD_KEYS[name])
