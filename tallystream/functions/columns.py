@@ -114,3 +114,19 @@ def window_key(region: str | Column, start: str | Column, end: str | Column) ->
         F.unix_millis(col(start)).cast("string"), F.lit("/"),
         F.unix_millis(col(end)).cast("string"), F.lit("]"),
     )
+
+
+def be_long(c: str | Column) -> Column:
+    """Eight bytes read as a big-endian signed long; null for any other length."""
+    return F.when(F.octet_length(col(c)) == 8, F.conv(F.hex(col(c)), 16, -10).cast("long"))
+
+
+def long_bytes(c: str | Column) -> Column:
+    """A long as 8 big-endian bytes (two's complement)."""
+    return F.unhex(F.lpad(F.hex(col(c).cast("long")), 16, "0"))
+
+
+def double_bytes(c: str | Column) -> Column:
+    """A double as its 8 big-endian IEEE-754 bytes."""
+    bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"), col(c).cast("double"))
+    return F.when(col(c).isNotNull(), long_bytes(bits.cast("long")))

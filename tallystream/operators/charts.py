@@ -88,13 +88,15 @@ def daily_chart_history(with_song: DataFrame, k: int = 5) -> DataFrame:
     once and held until the song's next play day; the rank per day keeps k rows
     per task before shuffling."""
     p = with_song.filter(F.col("song").isNotNull()).withColumn("day", utc_day("ts"))
+    # The chart is sampled through the last day holding any chartable play.
+    all_days = with_song.select(utc_day("ts").alias("day"))
     per_version_day = (p.groupBy("song_id", "song", "day")
                        .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last")))
     wv = Window.partitionBy("song_id", "song").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = per_version_day.withColumn("cum", F.sum("n").over(wv))
     per_song_day = (cum.groupBy("song_id", "day")
                     .agg(F.max_by("cum", F.struct("last", "cum")).alias("plays")))
-    last_day = p.agg(F.max("day").alias("__last")).withColumn("__j", F.lit(1))
+    last_day = all_days.agg(F.max("day").alias("__last")).withColumn("__j", F.lit(1))
     ws = Window.partitionBy("song_id").orderBy("day")
     held = (per_song_day.withColumn("__next", F.lead("day").over(ws))
             .withColumn("__j", F.lit(1))

@@ -223,3 +223,29 @@ def verify_balances(ledger: DataFrame, accounts: DataFrame, tolerance: float = 0
     return (out.filter(F.abs("difference") > F.lit(tolerance))
             .select("account", *[to_double(c).alias(c) for c in ("expected", "actual", "difference")])
             .orderBy(F.lower("account"), "account"))
+
+
+def union_shards(*shards: DataFrame) -> DataFrame:
+    """Concatenate balance lists of several store instances, duplicates kept. A
+    missing shard is an error, never a shorter list."""
+    if not shards or any(s is None for s in shards):
+        raise ValueError("every shard must be readable")
+    out = shards[0]
+    for s in shards[1:]:
+        out = out.unionByName(s)
+    return out
+
+
+def reconcile(balances: DataFrame, expected, max_account: int | None = None, tolerance: float = 0.000001) -> DataFrame:
+    """Non-external accounts whose balance differs from `expected` (a column
+    expression over `account`, e.g. a rule on the account number), optionally only
+    numeric accounts up to `max_account`; sorted by account text ignoring case."""
+    b = balances.filter(~F.coalesce(is_external("account"), F.lit(False)))
+    if max_account is not None:
+        n = F.col("account").try_cast("long")
+        b = b.filter(n.isNotNull() & (n <= max_account))
+    out = b.withColumn("expected", expected.cast(MONEY)).withColumn("difference", F.col("balance") - F.col("expected"))
+    return (out.filter(F.col("expected").isNull() | (F.abs("difference") > F.lit(tolerance)))
+            .select("account", to_double("expected").alias("expected"), to_double("balance").alias("actual"),
+                    to_double("difference").alias("difference"))
+            .orderBy(F.lower("account"), "account"))

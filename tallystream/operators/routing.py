@@ -19,6 +19,11 @@ def failing_keys(keys: Iterable[str] = DEFAULT_FAILING_KEYS) -> Column:
     return utf8_text("key").isin(list(keys))
 
 
+def failing_key_suffix(suffix: str) -> Column:
+    """Business rule: the record's UTF-8 key ends with `suffix`."""
+    return utf8_text("key").endswith(suffix)
+
+
 def route_amounts(log: DataFrame, failing: Column | None = None, attempts: int = 3) -> DataFrame:
     """Adds route, attempts and error. A record whose value is not exactly 8 bytes
     goes to `decode_dlt`; else one the business predicate fails goes to
@@ -32,3 +37,13 @@ def route_amounts(log: DataFrame, failing: Column | None = None, attempts: int =
     return (log.withColumn("route", route)
             .withColumn("attempts", F.when(F.col("route") == "business_dlt", F.lit(attempts)).otherwise(F.lit(1)))
             .withColumn("error", error))
+
+
+def dead_letter(df: DataFrame, failing: Column, attempts: int = 3, error: str = "rejected by business rule") -> DataFrame:
+    """Split records by a business rule: adds `route` (`clean` or `dead_letter`),
+    `attempts` (how often a failing record is tried; the rule is deterministic, so
+    it is evaluated once) and `error`."""
+    bad = F.coalesce(failing, F.lit(False))
+    return (df.withColumn("route", F.when(bad, F.lit("dead_letter")).otherwise(F.lit("clean")))
+            .withColumn("attempts", F.when(bad, F.lit(attempts)).otherwise(F.lit(1)))
+            .withColumn("error", F.when(bad, F.lit(error))))

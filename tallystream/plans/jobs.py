@@ -56,8 +56,10 @@ def transfer_intake_job(spark: SparkSession, folder: str, work: str | None = Non
 
 def amounts_dead_letter_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Route amount records to clean and dead-letter logs; returns each record's route."""
+    from tallystream.operators.routing import failing_key_suffix
+    from tallystream.plans.logs import FAILING_KEY_SUFFIX
     work = work or run_folder(spark, "amount-routes")
-    slogs.run_amount_routing(spark, folder, work)
+    slogs.run_amount_routing(spark, folder, work, failing_key_suffix(FAILING_KEY_SUFFIX))
     return slogs.read_amount_routes(spark, work)
 
 

@@ -77,3 +77,10 @@ def run_to_completion(writer_factory: Callable[[], StreamingQuery]) -> None:
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+
+
+def with_grace(stream: DataFrame, ts: str = "ts", grace: str = "1438 minutes") -> DataFrame:
+    """Declare event time and how late a record may be (the default is one day less
+    a two-minute window); stateful windowed aggregates then keep a window open
+    until the watermark passes its end."""
+    return stream.withWatermark(ts, grace)

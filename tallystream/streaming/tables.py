@@ -124,10 +124,17 @@ def run_music_charts(spark: SparkSession, source: str, work: str, k: int = 5, ma
         write_batch(merged, f"{work}/counts", batch_id)
         current = s.read.parquet(f"{work}/counts/batch={batch_id}").drop("batch_id")
         write_batch(charts.all_charts(current, k), f"{work}/charts", batch_id)
+        # Genre totals are rebuilt from the merged counts, so a song whose genre
+        # changed moves its later plays to the new genre and is never added twice.
+        write_batch(charts.genre_play_totals(current), f"{work}/genre_totals", batch_id)
 
     _run(plays, sink, f"{work}/checkpoint")
 
 
+def read_genre_totals(spark: SparkSession, work: str) -> DataFrame:
+    return read_latest(spark, f"{work}/genre_totals", "genre string, plays long, songs long, batch_id long").drop("batch_id")
+
+
 def read_music_charts(spark: SparkSession, work: str) -> DataFrame:
     return read_latest(spark, f"{work}/charts",
                        "chart string, kind string, rank int, song_id long, plays long, batch_id long").drop("batch_id")

@@ -104,8 +104,9 @@ def test_intake_and_routing_streams_equal_batch(spark, odd):
     slogs.run_transfer_intake(spark, odd, work)
     assert_rows_match(rows_of_spark(slogs.read_transfer_intake(spark, work)),
                       rows_of_spark(logs.decode_transfer_records(spark, odd)))
+    from tallystream.operators.routing import failing_key_suffix
     work = run_folder(spark, "t-routes")
-    slogs.run_amount_routing(spark, odd, work)
+    slogs.run_amount_routing(spark, odd, work, failing_key_suffix("2"))
     assert_rows_match(rows_of_spark(slogs.read_amount_routes(spark, work)), rows_of_spark(logs.amount_routes(spark, odd)))
     dead = spark.read.parquet(f"{work}/business_dlt").union(spark.read.parquet(f"{work}/decode_dlt").select(*spark.read.parquet(f"{work}/business_dlt").columns))
     assert dead.filter(F.col("error").isNull()).count() == 0
