@@ -130,3 +130,23 @@ def double_bytes(c: str | Column) -> Column:
     """A double as its 8 big-endian IEEE-754 bytes."""
     bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"), col(c).cast("double"))
     return F.when(col(c).isNotNull(), long_bytes(bits.cast("long")))
+
+
+def iso_utc(c: str | Column) -> Column:
+    """ISO-8601 UTC text with microseconds and a trailing Z, whatever the session
+    time zone (built from epoch microseconds, not from a zoned formatter)."""
+    micros = F.unix_micros(col(c))
+    day_us = F.lit(86_400_000_000)
+    rem = F.pmod(micros, day_us)
+    days = ((micros - rem) / day_us).cast("int")
+
+    def two(x):
+        return F.lpad(x.cast("string"), 2, "0")
+
+    hh = (rem / F.lit(3_600_000_000)).cast("long")
+    mm = (F.pmod(rem, F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("long")
+    ss = (F.pmod(rem, F.lit(60_000_000)) / F.lit(1_000_000)).cast("long")
+    us = F.pmod(rem, F.lit(1_000_000))
+    text = F.concat(F.date_from_unix_date(days).cast("string"), F.lit("T"), two(hh), F.lit(":"), two(mm), F.lit(":"),
+                    two(ss), F.lit("."), F.lpad(us.cast("string"), 6, "0"), F.lit("Z"))
+    return F.when(col(c).isNotNull(), text)
