@@ -61,6 +61,15 @@ def running_balances(legs: DataFrame, bucket: str = "hour") -> DataFrame:
     return out.withColumn("balance_before", F.col("balance_after") - F.col("amount")).drop("__b")
 
 
+def daily_close(statement: DataFrame) -> DataFrame:
+    """Closing balance per account and UTC day it had legs: the balance after its
+    last leg of the day (a partial aggregate, so a busy account is combined before
+    the shuffle)."""
+    last = F.struct("ts", "partition", "offset", "leg_order")
+    return (statement.groupBy("account", utc_day("ts").alias("day"))
+            .agg(F.max_by("balance_after", last).alias("closing_balance"), F.count(F.lit(1)).alias("legs")))
+
+
 def balances_as_of(records: DataFrame, as_of) -> DataFrame:
     """Ledger balances counting only records with ts at or before `as_of`."""
     return account_balances(split_legs(records.filter(F.col("ts") <= F.lit(as_of))))

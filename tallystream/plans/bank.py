@@ -46,6 +46,12 @@ def running_balances(spark: SparkSession, folder: str) -> DataFrame:
                      to_double("balance_before").alias("balance_before"), to_double("balance_after").alias("balance_after"))
 
 
+def account_daily_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's closing balance at the end of every UTC day it had legs."""
+    st = ledger.running_balances(ledger.split_legs(_transfers(spark, folder)))
+    return ledger.daily_close(st).select("account", "day", to_double("closing_balance").alias("closing_balance"), "legs")
+
+
 def overdraft_report(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts whose ungated balance ever went below zero."""
     return ledger.overdrafts(ledger.running_balances(ledger.split_legs(_transfers(spark, folder))))

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written for DuckDB over the tables registered as
+"""Cross-check SQL for the jobs, written for DuckDB over the tables registered as
 views under their own names. Each statement restates what its job returns in
 plain SQL (range joins, whole-group windows), independent of the Spark plan; the
 tests compare the two."""
@@ -15,8 +15,8 @@ def _fragment(name: str) -> str:
     return "\n".join(line for line in lines if not line.startswith("--"))
 
 
-def reference_sql(name: str) -> str:
-    """The reference statement `name` (a file in the `sql` folder) with its shared
+def check_sql(name: str) -> str:
+    """The statement `name` (a file in the `sql` folder) with its shared
     fragments filled in."""
     text = (_DIR / f"{name}.sql").read_text()
     for frag in ("legs", "plays"):

@@ -72,5 +72,6 @@ def assign_partitions(log: DataFrame, n: int) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, n: int, column: str = "out_partition") -> None:
-    """Write records into one folder per output partition, one shuffle."""
-    df.repartition(n, column).write.mode("overwrite").partitionBy(column).parquet(path)
+    """Write records into one folder per output partition, one shuffle. The path
+    must not exist yet."""
+    df.repartition(n, column).write.mode("errorifexists").partitionBy(column).parquet(path)

@@ -47,8 +47,8 @@ def keyed_records(df: DataFrame, key: str | Column | None, value, value_format:
 
 def write_log(records: DataFrame, path: str, mode: str = "append") -> None:
     """Append records to a log folder, one sub-folder per partition when the
-    records carry one. For a broker, write the same columns with
-    `format("kafka")` and a `topic` column instead."""
+    records carry one. A message broker takes the same columns plus `topic`
+    through Spark's broker connector."""
     w = records.write.mode(mode)
     if "partition" in records.columns:
         w = w.partitionBy("partition")

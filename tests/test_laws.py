@@ -179,3 +179,22 @@ def test_estimates_within_their_bounds(spark, data_root):
     tr = records(spark, folder, "transfers").filter("from_account IS NOT NULL")
     exact_s = {r["day"]: r["c"] for r in tr.groupBy(F.to_date("ts").alias("day")).agg(F.count_distinct("from_account").alias("c")).collect()}
     assert all(abs(r["senders"] - exact_s[r["day"]]) <= 0.05 * exact_s[r["day"]] for r in senders)
+
+
+def test_daily_close_of_last_day_is_the_balance(spark, data_root):
+    folder = f"{data_root}/odd"
+    close = bank.account_daily_close(spark, folder)
+    last = close.groupBy("account").agg(F.max_by("closing_balance", "day").alias("c"))
+    diff = last.join(bank.account_balances(spark, folder), "account", "full").filter(F.abs(F.col("c") - F.col("balance")) > 1e-6)
+    assert diff.count() == 0 and last.count() == bank.account_balances(spark, folder).count()
+
+
+def test_round_summary_adds_up(spark, data_root):
+    from tallystream.plans import settlement as splan
+    folder = f"{data_root}/sf0.01"
+    work = run_folder(spark, "t-summary")
+    summary = splan.settlement_round_summary(spark, folder, work).orderBy("round").collect()
+    outcomes = splan.settlement_job(spark, folder, work)
+    assert sum(r["accepted"] for r in summary) == outcomes.filter("outcome = 'FULFILLED'").count()
+    assert all(r["checked"] == r["accepted"] + r["rejected"] for r in summary)
+    assert [r["round"] for r in summary] == list(range(1, len(summary) + 1))
