@@ -65,11 +65,6 @@ def utc_hour(c: str | Column) -> Column:
     return F.timestamp_micros(_floor_micros(c, 3_600_000_000))
 
 
-def day_start(d: str | Column) -> Column:
-    """Midnight UTC at the start of a date."""
-    return F.timestamp_micros(F.unix_date(col(d)).cast("long") * F.lit(86_400_000_000))
-
-
 def floor_seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """Whole seconds from `earlier` to `later`, rounded toward negative infinity."""
     micros = F.unix_micros(col(later)) - F.unix_micros(col(earlier))

@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.functions.columns import col
 
 
 def _bucket(ts: str, bucket_seconds: int):

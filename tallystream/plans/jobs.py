@@ -9,7 +9,6 @@ resume a stopped run). The returned DataFrame reads the job's output table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallystream.functions.columns import to_double
 from tallystream.plans.logs import RESET_AT

@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 import math
-import struct
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from tallystream.operators.routing import dead_letter
 from tallystream.plans import bank, logs, music
 from tallystream.session import run_folder
 from tallystream.sources import logs as slogs
-from tallystream.sources.sinks import keyed_records
+from tallystream.sources.sinks import keyed_records, write_log
 from tallystream.sources.tables import SCHEMAS, read_table, records
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -50,7 +49,7 @@ def test_deposits_then_lookup(spark):
     assert got == {"100001": (True, 1.0), "nosuch": (False, None)}
 
 
-def test_value_formats_round_trip(spark):
+def test_value_formats_round_trip(spark, scratch):
     # made-up values covering nulls, signs, extremes and non-ASCII text
     rows = [("a", 1.5, 7, "héllo"), ("b", -0.0, -1, ""), (None, float("nan"), 2**62, None), ("c", 1e308, -(2**63), "xÿ")]
     df = spark.createDataFrame(rows, "k string, d double, n long, t string")
@@ -62,6 +61,8 @@ def test_value_formats_round_trip(spark):
     t = keyed_records(df, "k", "t", "text").select(utf8_text("key").alias("k"), utf8_text("value").alias("v")).collect()
     assert [(r.k, r.v) for r in t] == [(x[0], x[3]) for x in rows]
     placed = keyed_records(df, "k", ["k", "n"], "json", partitions=4).collect()
+    write_log(keyed_records(df, "k", "t", "text", partitions=4), f"{scratch}/log")
+    assert spark.read.parquet(f"{scratch}/log").count() == len(rows)
     assert all(0 <= r.partition < 4 for r in placed)
     assert [json.loads(bytes(r.value)) for r in placed] == [{"k": x[0], "n": x[2]} for x in rows]
 

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tallystream.operators import changelog, charts, enrich, ledger, views
 from tallystream.operators.asof import asof_join
 from tallystream.operators.routing import route_amounts

@@ -83,6 +83,7 @@ def test_chart_stream_merges_counts_across_batches(spark, odd, scratch):
     got = rows_of_spark(stables.read_music_charts(spark, work))
     want = rows_of_spark(music.music_charts(spark, odd))
     assert_rows_match(got, want)
+    assert_rows_match(rows_of_spark(stables.read_genre_totals(spark, work)), rows_of_spark(music.genre_play_totals(spark, odd)))
 
 
 def test_enrichment_stream_equals_batch(spark, odd, scratch):
