@@ -199,3 +199,49 @@ def test_round_summary_adds_up(spark, data_root):
     assert sum(r["accepted"] for r in summary) == outcomes.filter("outcome = 'FULFILLED'").count()
     assert all(r["checked"] == r["accepted"] + r["rejected"] for r in summary)
     assert [r["round"] for r in summary] == list(range(1, len(summary) + 1))
+
+
+def test_daily_chart_history_equals_chart_recomputed_each_day(spark, data_root):
+    from tallystream.operators import charts
+    from tallystream.functions.columns import utc_day
+    folder = f"{data_root}/odd"
+    hist = {}
+    for r in music.daily_chart_history(spark, folder).collect():
+        hist.setdefault(r["day"], []).append((r["rank"], r["song_id"], r["plays"]))
+    pws = music.plays_with_song(spark, folder).persist()
+    days = sorted({r["d"] for r in pws.select(utc_day("ts").alias("d")).distinct().collect()})
+    first = min(hist)
+    assert sorted(hist) == [first + dt.timedelta(days=i) for i in range((days[-1] - first).days + 1)]
+    for d in days[:: max(1, len(days) // 6)] + [days[-1]]:
+        end = dt.datetime.combine(d + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+        top = charts.top_songs(charts.song_play_counts(pws.filter(F.col("ts") < F.lit(end))))
+        want = sorted((r["rank"], r["song_id"], r["plays"]) for r in top.collect())
+        assert sorted(hist.get(d, [])) == want, d
+
+
+def test_grace_kept_plus_dropped_equals_all_views(spark, data_root):
+    from tallystream.plans import views as vplan
+    folder = f"{data_root}/odd"
+    kept = vplan.region_views(spark, folder).select("region", "window_start", "views")
+    dropped = vplan.late_view_report(spark, folder).groupBy("region", "window_start").agg(F.count("*").alias("late"))
+    total = vplan.views_by_region(spark, folder).select("region", "window_start", F.col("views").alias("all"))
+    j = total.join(kept, ["region", "window_start"], "left").join(dropped, ["region", "window_start"], "left")
+    assert j.filter(F.coalesce("views", F.lit(0)) + F.coalesce("late", F.lit(0)) != F.col("all")).count() == 0
+    assert kept.join(total, ["region", "window_start"], "left_anti").count() == 0
+
+
+def test_every_order_is_enriched_or_reported_missing(spark, data_root):
+    from tallystream.plans import shop
+    folder = f"{data_root}/odd"
+    a = shop.enriched_orders(spark, folder).select("partition", "offset")
+    b = shop.orders_missing_dimension(spark, folder).select("partition", "offset")
+    every = records(spark, folder, "shop_orders").select("partition", "offset")
+    both = a.unionByName(b)
+    assert both.count() == every.count() == both.distinct().count()
+
+
+def test_every_chartable_play_is_counted_or_unmatched(spark, data_root):
+    folder = f"{data_root}/odd"
+    counted = music.song_play_counts(spark, folder).agg(F.sum("plays")).first()[0] or 0
+    lost = music.unmatched_plays_report(spark, folder).agg(F.sum("plays")).first()[0] or 0
+    assert counted + lost == music.chartable_plays(spark, folder).count()
