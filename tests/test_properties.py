@@ -71,3 +71,43 @@ def test_ordered_fold_equals_brute_force(spark, debits, starts):
             bal[s] = b
             want[tx] = (False, b)
     assert got == want
+
+
+def test_ordered_fold_keeps_a_hot_sender_in_one_task_under_skew_splitting(spark):
+    """One sender holds most rows; the starts table is joined by sort-merge and
+    adaptive execution is told to split every skewed join partition. The fold must
+    still see each sender's debits as one ordered run."""
+    rows = []
+    for n in range(3000):
+        rows.append((f"h{n}", "hot", decimal.Decimal((n * 37) % 23 - 4), n % 3, n, T0 + dt.timedelta(seconds=n)))
+    for n in range(300):
+        rows.append((f"c{n}", f"cold{n % 30}", decimal.Decimal(n % 11), n % 3, 5000 + n, T0 + dt.timedelta(seconds=n)))
+    df = spark.createDataFrame(rows, "tx_id string, from_account string, amount decimal(38,18), partition int, offset long, ts timestamp")
+    starts = [("hot", decimal.Decimal(50))] + [(f"cold{k}", decimal.Decimal(k)) for k in range(30)]
+    starts += [(f"idle{k}", decimal.Decimal(1)) for k in range(2000)]
+    st_df = spark.createDataFrame(starts, "account string, balance decimal(38,18)")
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.enabled": "true",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        got = {r["tx_id"]: (r["accepted"], r["balance_before"]) for r in ordered_debits(df, st_df).collect()}
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    bal = dict(starts)
+    want = {}
+    for tx, s, amt, _, _, _ in sorted(rows, key=lambda r: (r[1], r[5], r[3], r[4])):
+        before = bal[s]
+        ok = before - amt >= 0
+        if ok:
+            bal[s] = before - amt
+        want[tx] = (ok, before)
+    assert got == want
