@@ -4,6 +4,7 @@ small inputs (random keys, equal timestamps, deletes, negative amounts)."""
 import datetime as dt
 import decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -52,34 +53,41 @@ def test_bucketed_running_equals_brute_force(spark, rows, how, width):
 
 @SETTINGS
 @given(debits=st.lists(st.tuples(st.sampled_from(["a", "b", "external", "EXTERNAL"]), st.integers(-5, 30)), min_size=1, max_size=25),
-       starts=st.dictionaries(st.sampled_from(["a", "b"]), st.integers(0, 40)))
-def test_ordered_fold_equals_brute_force(spark, debits, starts):
+       starts=st.dictionaries(st.sampled_from(["a", "b"]), st.integers(0, 40)),
+       hot=st.sampled_from([None, 1, 4]))
+def test_ordered_fold_equals_brute_force(spark, debits, starts, hot):
     rows = [(f"t{i}", s, decimal.Decimal(a), 0, i, T0 + dt.timedelta(seconds=i % 4)) for i, (s, a) in enumerate(debits)]
     df = spark.createDataFrame(rows, "tx_id string, from_account string, amount decimal(38,18), partition int, offset long, ts timestamp")
     st_df = spark.createDataFrame([(k, decimal.Decimal(v)) for k, v in starts.items()], "account string, balance decimal(38,18)")
-    got = {r["tx_id"]: (r["accepted"], r["balance_after"]) for r in ordered_debits(df, st_df).collect()}
+    got = {r["tx_id"]: (r["accepted"], r["balance_before"], r["balance_after"])
+           for r in ordered_debits(df, st_df, hot_rows=hot).collect()}
     bal, want = dict((k, decimal.Decimal(v)) for k, v in starts.items()), {}
     for tx, s, a, _, off, ts in sorted(rows, key=lambda r: (r[5], r[3], r[4])):
         if s.lower() == "external":
-            want[tx] = (True, decimal.Decimal(0))
+            want[tx] = (True, decimal.Decimal(0), decimal.Decimal(0))
             continue
         b = bal.get(s, decimal.Decimal(0))
         if b - a >= 0:
             bal[s] = b - a
-            want[tx] = (True, b - a)
+            want[tx] = (True, b, b - a)
         else:
             bal[s] = b
-            want[tx] = (False, b)
+            want[tx] = (False, b, b)
     assert got == want
 
 
-def test_ordered_fold_keeps_a_hot_sender_in_one_task_under_skew_splitting(spark):
+@pytest.mark.parametrize("hot_rows", [None, 500])
+def test_ordered_fold_keeps_a_hot_sender_in_one_task_under_skew_splitting(spark, hot_rows):
     """One sender holds most rows; the starts table is joined by sort-merge and
     adaptive execution is told to split every skewed join partition. The fold must
-    still see each sender's debits as one ordered run."""
+    still see each sender's debits as one ordered run, whether the hot sender is
+    folded whole or split at its first rejection (hot_rows=500)."""
     rows = []
+    cents = decimal.Decimal("0.000000037710271500")
     for n in range(3000):
-        rows.append((f"h{n}", "hot", decimal.Decimal((n * 37) % 23 - 4), n % 3, n, T0 + dt.timedelta(seconds=n)))
+        # Long enough in funds that the first rejection comes late.
+        amount = decimal.Decimal((n * 37) % 23 - 4) / 40 + cents * (n % 5)
+        rows.append((f"h{n}", "hot", amount, n % 3, n, T0 + dt.timedelta(seconds=n * 7)))
     for n in range(300):
         rows.append((f"c{n}", f"cold{n % 30}", decimal.Decimal(n % 11), n % 3, 5000 + n, T0 + dt.timedelta(seconds=n)))
     df = spark.createDataFrame(rows, "tx_id string, from_account string, amount decimal(38,18), partition int, offset long, ts timestamp")
@@ -95,7 +103,8 @@ def test_ordered_fold_keeps_a_hot_sender_in_one_task_under_skew_splitting(spark)
     for k, v in conf.items():
         spark.conf.set(k, v)
     try:
-        got = {r["tx_id"]: (r["accepted"], r["balance_before"]) for r in ordered_debits(df, st_df).collect()}
+        got = {r["tx_id"]: (r["accepted"], r["balance_before"])
+               for r in ordered_debits(df, st_df, hot_rows=hot_rows).collect()}
     finally:
         for k, v in saved.items():
             if v is None:
