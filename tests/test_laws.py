@@ -1,6 +1,7 @@
 """Round trips, conservation laws and estimate accuracy."""
 
 import datetime as dt
+import decimal
 import json
 import math
 
@@ -245,3 +246,20 @@ def test_every_chartable_play_is_counted_or_unmatched(spark, data_root):
     counted = music.song_play_counts(spark, folder).agg(F.sum("plays")).first()[0] or 0
     lost = music.unmatched_plays_report(spark, folder).agg(F.sum("plays")).first()[0] or 0
     assert counted + lost == music.chartable_plays(spark, folder).count()
+
+
+def test_overdraft_gap_is_gated_less_settled_for_every_account(spark, data_root):
+    from tallystream.plans import settlement as jobs
+    folder = f"{data_root}/odd"
+    work = run_folder(spark, "gap-law")
+    gap = {r["account"]: r for r in jobs.gated_overdraft_gap(spark, folder, work).collect()}
+    gated = {r["account"]: decimal.Decimal(str(r["balance"])) for r in jobs.gated_balances(spark, folder).collect()
+             if r["account"].lower() != "external"}
+    settled = {r["account"]: decimal.Decimal(str(r["balance"])) for r in jobs.settled_balances(spark, folder, work).collect()}
+    zero = decimal.Decimal(0)
+    want = {a: gated.get(a, zero) - settled.get(a, zero) for a in set(gated) | set(settled)}
+    want = {a: d for a, d in want.items() if d != 0}
+    assert want and set(gap) == set(want)
+    for a, d in want.items():
+        assert abs(decimal.Decimal(str(gap[a]["gap"])) - d) < decimal.Decimal("1e-6")
+        assert gap[a]["overdrawn"] == (gap[a]["gated_balance"] < 0)
