@@ -173,7 +173,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                             rows = []
                     yield record_batch(rows, RECORDS)
 
-    return archives.select("path").repartition("path").mapInArrow(read, RECORDS)
+    return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
