@@ -59,11 +59,21 @@ def keep_row(docs: DataFrame, *needed: str) -> DataFrame:
                        *[F.col(f"`{c}`") for c in needed])
 
 
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_AT_ONCE = 1000  # rows that a task hands to Python together: texts are long
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The table written to the cluster's checkpoint folder and read from there: later
     steps neither recompute it nor depend on the executors that made it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(ARROW_ROWS)
+    spark.conf.set(ARROW_ROWS, str(TEXTS_AT_ONCE))
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(ARROW_ROWS, before)
 
 
 def join_by_digest(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
