@@ -87,17 +87,19 @@ def daily_account_flows(legs: DataFrame) -> DataFrame:
 
 
 def ledger_invariant(records: DataFrame) -> DataFrame:
-    """One row checking conservation of money: the kept balances equal the money
-    that entered through external, minus what left, minus legs lost to null accounts."""
+    """One row checking conservation of money: the sum of the ledger's balance table equals
+    the money that entered through external, minus what left, minus legs lost to null accounts."""
     legs = all_legs(records)
     ext = F.coalesce(is_external("account"), F.lit(False))
     zero = F.lit(0).cast(MONEY)
     totals = legs.agg(
-        F.coalesce(F.sum(F.when(is_kept_account("account"), F.col("amount"))), zero).alias("total_balance"),
         F.coalesce(F.sum(F.when(ext & (F.col("leg") == "debit"), -F.col("amount"))), zero).alias("external_in"),
         F.coalesce(F.sum(F.when(ext & (F.col("leg") == "credit"), F.col("amount"))), zero).alias("external_out"),
         F.coalesce(F.sum(F.when(F.col("account").isNull(), F.col("amount"))), zero).alias("null_legs"),
     )
+    balances = account_balances(split_legs(records)).agg(
+        F.coalesce(F.sum(money("balance")), zero).alias("total_balance"))
+    totals = balances.crossJoin(totals)  # one row each
     gap = F.abs(F.col("total_balance") - (F.col("external_in") - F.col("external_out") - F.col("null_legs")))
     largest = F.greatest(*[F.abs(F.col(c)) for c in ("total_balance", "external_in", "external_out", "null_legs")])
     tolerance = F.greatest(largest * F.lit(0.000001), F.lit(0.01))
@@ -170,10 +172,10 @@ def duplicate_requests(records: DataFrame, id_col: str, fields: list[str], overp
     aggs = [F.count(F.lit(1)).alias("records"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
             F.min(body).eqNullSafe(F.max(body)).alias("agree")]
     if overpaid_col:
-        aggs.append(F.min_by(money(overpaid_col), F.struct("ts", "partition", "offset")).alias("__first"))
+        aggs.append(F.min_by(overpaid_col, F.struct("ts", "partition", "offset")).alias("__first"))
     out = records.groupBy(id_col).agg(*aggs).filter(F.col("records") >= 2)
     if overpaid_col:
-        out = out.withColumn("overpaid", to_double((F.col("records") - 1).cast(MONEY) * F.col("__first"))).drop("__first")
+        out = out.withColumn("overpaid", (F.col("records") - 1) * F.col("__first")).drop("__first")
     return out
 
 
