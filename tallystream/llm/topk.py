@@ -196,7 +196,7 @@ def search_top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFra
         found = scores > NOTHING
         return pa.table({"query_id": np.repeat(own, found.sum(1)), "vec_id": ids[found], "score": scores[found]})
 
-    found = (asked.join(trees, "turn").groupBy("block", "turn")
+    found = (asked.join(trees, "turn").repartition(blocks * groups, "block", "turn").groupBy("block", "turn")
              .applyInArrow(search, "query_id long, vec_id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
