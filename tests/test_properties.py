@@ -53,14 +53,15 @@ def test_bucketed_running_equals_brute_force(spark, rows, how, width):
 
 @SETTINGS
 @given(debits=st.lists(st.tuples(st.sampled_from(["a", "b", "external", "EXTERNAL"]), st.integers(-5, 30)), min_size=1, max_size=25),
-       starts=st.dictionaries(st.sampled_from(["a", "b"]), st.integers(0, 40)),
-       hot=st.sampled_from([None, 1, 4]))
-def test_ordered_fold_equals_brute_force(spark, debits, starts, hot):
-    rows = [(f"t{i}", s, decimal.Decimal(a), 0, i, T0 + dt.timedelta(seconds=i % 4)) for i, (s, a) in enumerate(debits)]
+       starts=st.dictionaries(st.sampled_from(["a", "b"]), st.integers(0, 90)),
+       step=st.sampled_from([1, 2400, 3600]))
+def test_ordered_fold_equals_brute_force(spark, debits, starts, step):
+    """`step` seconds apart, the debits fall into one hour or several."""
+    rows = [(f"t{i}", s, decimal.Decimal(a), 0, i, T0 + dt.timedelta(seconds=i % 4 * step)) for i, (s, a) in enumerate(debits)]
     df = spark.createDataFrame(rows, "tx_id string, from_account string, amount decimal(38,18), partition int, offset long, ts timestamp")
     st_df = spark.createDataFrame([(k, decimal.Decimal(v)) for k, v in starts.items()], "account string, balance decimal(38,18)")
     got = {r["tx_id"]: (r["accepted"], r["balance_before"], r["balance_after"])
-           for r in ordered_debits(df, st_df, hot_rows=hot).collect()}
+           for r in ordered_debits(df, st_df).collect()}
     bal, want = dict((k, decimal.Decimal(v)) for k, v in starts.items()), {}
     for tx, s, a, _, off, ts in sorted(rows, key=lambda r: (r[5], r[3], r[4])):
         if s.lower() == "external":
@@ -76,12 +77,11 @@ def test_ordered_fold_equals_brute_force(spark, debits, starts, hot):
     assert got == want
 
 
-@pytest.mark.parametrize("hot_rows", [None, 500])
-def test_ordered_fold_keeps_a_hot_sender_in_one_task_under_skew_splitting(spark, hot_rows):
+@pytest.mark.parametrize("funds", [50, 400])
+def test_ordered_fold_keeps_runs_whole_under_skew_splitting(spark, funds):
     """One sender holds most rows; the starts table is joined by sort-merge and
     adaptive execution is told to split every skewed join partition. The fold must
-    still see each sender's debits as one ordered run, whether the hot sender is
-    folded whole or split at its first rejection (hot_rows=500)."""
+    still see each run of debits whole, whether the hot sender runs short early or late."""
     rows = []
     cents = decimal.Decimal("0.000000037710271500")
     for n in range(3000):
@@ -91,7 +91,7 @@ def test_ordered_fold_keeps_a_hot_sender_in_one_task_under_skew_splitting(spark,
     for n in range(300):
         rows.append((f"c{n}", f"cold{n % 30}", decimal.Decimal(n % 11), n % 3, 5000 + n, T0 + dt.timedelta(seconds=n)))
     df = spark.createDataFrame(rows, "tx_id string, from_account string, amount decimal(38,18), partition int, offset long, ts timestamp")
-    starts = [("hot", decimal.Decimal(50))] + [(f"cold{k}", decimal.Decimal(k)) for k in range(30)]
+    starts = [("hot", decimal.Decimal(funds))] + [(f"cold{k}", decimal.Decimal(k)) for k in range(30)]
     starts += [(f"idle{k}", decimal.Decimal(1)) for k in range(2000)]
     st_df = spark.createDataFrame(starts, "account string, balance decimal(38,18)")
     conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -104,7 +104,7 @@ def test_ordered_fold_keeps_a_hot_sender_in_one_task_under_skew_splitting(spark,
         spark.conf.set(k, v)
     try:
         got = {r["tx_id"]: (r["accepted"], r["balance_before"])
-               for r in ordered_debits(df, st_df, hot_rows=hot_rows).collect()}
+               for r in ordered_debits(df, st_df).collect()}
     finally:
         for k, v in saved.items():
             if v is None:
