@@ -41,6 +41,16 @@ def money(c: str | Column) -> Column:
     return col(c).cast(MONEY)
 
 
+def money_sum(*values: str | Column) -> Column:
+    """The exact sum of money values, nulls counting as 0. Adding two decimals of the
+    widest precision drops a digit of scale, so the parts are one digit narrower."""
+    part = DecimalType(MONEY.precision - 1, MONEY.scale)
+    total = F.lit(0).cast(part)
+    for v in values:
+        total = (total + F.coalesce(col(v).cast(part), F.lit(0).cast(part))).cast(part)
+    return total.cast(MONEY)
+
+
 def to_double(c: str | Column) -> Column:
     return col(c).cast("double")
 
