@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 ENVELOPE = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
-def read_from_offsets(log: DataFrame, starts: DataFrame) -> DataFrame:
-    """Records at or after their partition's saved start offset; partitions with
-    no saved offset are read from the earliest record. `starts` has one row per
-    (topic, partition), so it is as small as the topic's partition count."""
+def read_from_offsets(log: DataFrame, starts: DataFrame | None, default: int = 0) -> DataFrame:
+    """Records at or after their partition's saved start offset; partitions with no
+    saved offset are read from `default`. `starts` has one row per (topic, partition),
+    so it is as small as the topic's partition count."""
+    if starts is None:
+        return log.filter(F.col("offset") >= default)
     s = starts.select(F.col("topic").alias("__t"), F.col("partition").alias("__p"), F.col("offset").alias("__s"))
     j = log.join(F.broadcast(s), (log["topic"] == s["__t"]) & (log["partition"] == s["__p"]), "left")
-    return j.filter(F.col("__s").isNull() | (F.col("offset") >= F.col("__s"))).select(*log.columns)
+    return j.filter(F.col("offset") >= F.coalesce("__s", F.lit(default))).select(*log.columns)
 
 
 def next_offsets(read: DataFrame, starts: DataFrame | None = None) -> DataFrame:
@@ -55,14 +57,15 @@ def reset_offsets_at(log: DataFrame, instant) -> DataFrame:
             .groupBy("topic", "partition").agg(F.min("offset").alias("offset")))
 
 
-def counts_since_reset(log: DataFrame, resets: DataFrame) -> DataFrame:
-    """Per topic: records at or after their partition's reset offset, and all
-    records. Partitions without a reset count nothing since it; every topic gets
+def counts_since_reset(log: DataFrame, resets: DataFrame, by: tuple[str, ...] = ("topic",)) -> DataFrame:
+    """Per topic (or per `by`): records at or after their partition's reset offset, and
+    all records. Partitions without a reset count nothing since it; every topic gets
     a row."""
     r = resets.select(F.col("topic").alias("__t"), F.col("partition").alias("__p"), F.col("offset").alias("__r"))
     j = log.join(F.broadcast(r), (log["topic"] == r["__t"]) & (log["partition"] == r["__p"]), "left")
     since = F.col("__r").isNotNull() & (F.col("offset") >= F.col("__r"))
-    return j.groupBy("topic").agg(F.count(F.when(since, 1)).alias("records"), F.count(F.lit(1)).alias("total"))
+    return j.groupBy(*by).agg(F.count(F.when(since, 1)).alias("records"), F.count(F.lit(1)).alias("total"),
+                              (F.max("offset") + 1).alias("next_offset"))
 
 
 def assign_partitions(log: DataFrame, n: int) -> DataFrame:

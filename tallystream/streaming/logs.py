@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallystream.operators.routing import route_amounts
 from tallystream.sources import decode, logs
-from tallystream.sources.tables import stream_table
-from tallystream.streaming.store import latest_by_batch, read_batches, run_to_completion, write_batch
+from tallystream.sources.tables import records, stream_table
+from tallystream.streaming.store import committed_batches, latest_version, read_batches, run_to_completion, write_batch
 
 
 def _topic_stream(spark: SparkSession, source: str, name: str | None) -> DataFrame:
@@ -77,17 +77,34 @@ def read_amount_routes(spark: SparkSession, work: str) -> DataFrame:
 
 
 def save_resets(spark: SparkSession, source: str, work: str, instant) -> None:
-    """Save a counter reset as one offset per (topic, partition)."""
-    from tallystream.sources.tables import records
-    logs.reset_offsets_at(records(spark, source, "raw_records"), instant).write.mode("overwrite").parquet(f"{work}/resets")
+    """Start a monitor's counters at `instant`, saved as one offset per (topic,
+    partition). Does nothing if the monitor has resets already."""
+    if latest_version(spark, f"{work}/resets") is None:
+        write_batch(logs.reset_offsets_at(records(spark, source, "raw_records"), instant), f"{work}/resets", 0)
+
+
+def reset_counters(spark: SparkSession, work: str) -> None:
+    """Count from zero again: save the offsets after the last records the monitor has
+    counted. Partitions it has not seen by then count from the next reset on."""
+    last = committed_batches(spark, f"{work}/resets")
+    seen = read_batches(spark, f"{work}/counts").groupBy("topic", "partition").agg(F.max("next_offset").alias("offset"))
+    write_batch(seen, f"{work}/resets", last[-1] + 1)
 
 
 def run_topic_monitor(spark: SparkSession, source: str, work: str) -> None:
-    """Running record counts per topic since the saved reset offsets, and in total."""
-    resets = spark.read.parquet(f"{work}/resets")
-    counts = logs.counts_since_reset(_topic_stream(spark, source, None), resets)
-    _run(counts, lambda df, i: write_batch(df, f"{work}/counts", i), f"{work}/checkpoint", mode="update")
+    """Count records per topic partition, in total and since the latest reset."""
+    reset = committed_batches(spark, f"{work}/resets")[-1]
+    offsets = spark.read.parquet(f"{work}/resets/batch={reset}")
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        counts = logs.counts_since_reset(df, offsets, ("topic", "partition"))
+        write_batch(counts.withColumn("reset", F.lit(reset)), f"{work}/counts", batch_id)
+
+    _run(_topic_stream(spark, source, None), sink, f"{work}/checkpoint")
 
 
 def read_topic_monitor(spark: SparkSession, work: str) -> DataFrame:
-    return latest_by_batch(read_batches(spark, f"{work}/counts"), ["topic"])
+    """Per topic: records counted since the latest reset, and all records."""
+    current = F.col("reset") == committed_batches(spark, f"{work}/resets")[-1]
+    return (read_batches(spark, f"{work}/counts").groupBy("topic")
+            .agg(F.sum(F.when(current, F.col("records")).otherwise(0)).alias("records"), F.sum("total").alias("total")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallystream.plans import bank, logs, music, shop, views
 from tallystream.session import run_folder
-from tallystream.sources.tables import read_table
+from tallystream.sources.tables import SCHEMAS, read_table
 from tallystream.streaming import ledger as sledger
 from tallystream.streaming import logs as slogs
 from tallystream.streaming import tables as stables
@@ -118,6 +118,45 @@ def test_topic_monitor_counts_since_reset(spark, odd):
     assert_rows_match(rows_of_spark(topic_monitor_job(spark, odd)), rows_of_spark(logs.topic_counts_since_reset(spark, odd)))
 
 
+def test_each_reset_counts_from_zero(spark, scratch):
+    import datetime as dt
+    source, work = f"{scratch}/src", run_folder(spark, "t-resets")
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def append(*offsets):
+        (spark.createDataFrame([("t", 0, n, t0 + dt.timedelta(days=n), b"", b"") for n in offsets],
+                               SCHEMAS["raw_records"])
+         .write.mode("append").parquet(f"{source}/raw_records.parquet"))
+
+    def counts():
+        slogs.run_topic_monitor(spark, source, work)
+        return [(r["records"], r["total"]) for r in slogs.read_topic_monitor(spark, work).collect()]
+
+    append(0, 1, 2)
+    slogs.save_resets(spark, source, work, t0 + dt.timedelta(days=1))
+    assert counts() == [(2, 3)]
+    slogs.reset_counters(spark, work)
+    append(2, 3)
+    assert counts() == [(1, 4)]
+    slogs.reset_counters(spark, work)
+    assert counts() == [(0, 4)]
+    append(4)
+    assert counts() == [(1, 5)]
+
+
+def test_a_second_read_returns_only_new_records(spark, odd, scratch):
+    source, work = f"{scratch}/src", run_folder(spark, "t-reader")
+    log = read_table(spark, odd, "raw_records")
+    log.filter("offset < 120").write.parquet(f"{source}/raw_records.parquet")
+    first = logs.read_log_from_offsets(spark, source, 100, work)
+    log.write.mode("append").parquet(f"{source}/raw_records.parquet")
+    second = logs.read_log_from_offsets(spark, source, 100, work)
+    assert first.count() > 0 and first.agg(F.max("offset")).first()[0] < 120
+    assert second.count() > 0
+    assert_rows_match(rows_of_spark(first.unionByName(second)), rows_of_spark(logs.read_log_from_offsets(spark, odd, 100)))
+    assert logs.read_log_from_offsets(spark, source, 100, work).isEmpty()
+
+
 def test_deposit_store_matches_python_sums(spark, odd):
     import math
     import struct
