@@ -37,8 +37,10 @@ def is_kept_account(c: str | Column) -> Column:
 
 
 def money(c: str | Column) -> Column:
-    """A double amount as an exact decimal (shortest decimal text of the double)."""
-    return col(c).cast(MONEY)
+    """A double amount as an exact decimal (shortest decimal text of the double). Null if
+    it is 1e20 or more, infinite or not a number: such amounts are never posted, and
+    `transfers.unpostable` lists their records."""
+    return col(c).try_cast(MONEY)
 
 
 def money_sum(*values: str | Column) -> Column:

@@ -19,10 +19,10 @@ LEG_COLUMNS = ["tx_id", "partition", "offset", "ts", "leg", "account", "amount"]
 
 
 def all_legs(records: DataFrame) -> DataFrame:
-    """Both legs of every record with an amount, external and null accounts included.
+    """Both legs of every record with an amount that can be posted, external and null accounts included.
     `amount` is the signed exact decimal; `leg_order` puts the debit first."""
     a = money("amount")
-    return (records.filter(F.col("amount").isNotNull())
+    return (records.filter(F.col("amount").isNotNull() & a.isNotNull())
             .select("tx_id", "partition", "offset", "ts", F.inline(F.array(
                 F.struct(F.lit("debit").alias("leg"), F.lit(0).alias("leg_order"),
                          F.col("from_account").alias("account"), (-a).alias("amount")),

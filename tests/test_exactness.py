@@ -3,8 +3,10 @@
 import datetime as dt
 import json
 
-from tallystream.operators import ledger, transfers
+from tallystream.operators import ledger, settlement, transfers
+from tallystream.session import run_folder
 from tallystream.sources import decode
+from tallystream.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2026, 3, 2, 10, 0, 0)
 
@@ -38,3 +40,16 @@ def test_instants_need_a_date_and_default_to_utc(spark):
     at = int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1e6)
     assert got[0][0] is False
     assert [got[n] for n in (1, 2, 3)] == [(True, at), (True, at), (True, at + 500_000)]
+
+
+def test_an_amount_too_large_for_money_does_not_stop_the_ledger(spark):
+    rows = [("x", "a", "b", amount, T0, "CREATED", 0, 0, n, T0)
+            for n, amount in enumerate([5.0, 1e20, float("inf"), float("nan"), 9e19])]
+    sent = spark.createDataFrame(rows, SCHEMAS["transfers"])
+    balances = {r.account: float(r.balance) for r in ledger.account_balances(ledger.split_legs(sent)).collect()}
+    assert balances == {"a": -9e19 - 5, "b": 9e19 + 5}
+    assert {r.offset for r in transfers.unpostable(sent).collect()} == {1, 2, 3}
+    opening = spark.createDataFrame([], "account string, balance decimal(38,18)")
+    settled = settlement.settle(spark, sent, opening, run_folder(spark, "t-large"))
+    assert {r.offset: r.outcome for r in settled.outcomes.collect()} == {
+        0: "DEAD_LETTER", 1: "INVALID", 2: "INVALID", 3: "INVALID", 4: "DEAD_LETTER"}
