@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.columns import to_double
 from tallystream.operators import ledger
+from tallystream.session import run_folder
 from tallystream.sources.tables import read_table, records
+from tallystream.streaming.ledger import read_ledger, run_ledger
 
 UTC = dt.timezone.utc
 # Instant that splits the transfer log in two for point-in-time and merge jobs.
@@ -63,14 +65,19 @@ def balances_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = MIDPOI
     return _double_balance(ledger.balances_as_of(recs, as_of))
 
 
-def balance_lookup(spark: SparkSession, folder: str, accounts: DataFrame | None = None) -> DataFrame:
-    """Balances of a list of accounts; by default every account text of the
-    accounts table plus two texts the ledger never holds."""
+def balance_lookup(spark: SparkSession, folder: str, accounts: DataFrame | None = None,
+                   work: str | None = None) -> DataFrame:
+    """Balances of a list of accounts, read from the balance table that a ledger job keeps
+    below `work`; without one, the ledger job runs first. By default looks up every account
+    text of the accounts table plus two texts the ledger never holds."""
+    if work is None:
+        work = run_folder(spark, "ledger")
+        run_ledger(spark, folder, work)
     if accounts is None:
         listed = read_table(spark, folder, "accounts").select("account")
         extra = spark.createDataFrame([("nosuch",), ("EXTERNAL",)], "account string")
         accounts = listed.unionByName(extra)
-    return ledger.lookup_balances(_ledger(spark, folder), accounts)
+    return ledger.lookup_balances(read_ledger(spark, work), accounts)
 
 
 def rebalance_to_target(spark: SparkSession, folder: str, target: float = 0.0) -> DataFrame:
@@ -152,7 +159,6 @@ def balance_upsert(spark: SparkSession, folder: str, cutoff: dt.datetime = MIDPO
     """The balance table of the records before `cutoff`, merged with the batch of
     records at or after it; `touched` marks accounts the batch changed."""
     from tallystream.operators.retries import merge_balances
-    from tallystream.session import run_folder
     before = records(spark, folder, "transfers", F.col("ts") < F.lit(cutoff))
     batch = records(spark, folder, "transfers", F.col("ts") >= F.lit(cutoff))
     table = table or run_folder(spark, "balances")

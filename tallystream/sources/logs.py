@@ -70,11 +70,15 @@ def counts_since_reset(log: DataFrame, resets: DataFrame, by: tuple[str, ...] =
 
 def assign_partitions(log: DataFrame, n: int) -> DataFrame:
     """Output partition per record from a hash of its key bytes: equal keys land
-    together, independent of row order or input partitioning."""
-    return log.withColumn("out_partition", F.pmod(F.xxhash64("key"), F.lit(n)).cast("int"))
-
-
-def write_partitioned(df: DataFrame, path: str, n: int, column: str = "out_partition") -> None:
-    """Write records into one folder per output partition, one shuffle. The path
-    must not exist yet."""
-    df.repartition(n, column).write.mode("errorifexists").partitionBy(column).parquet(path)
+    together, independent of row order or input partitioning. Records without a key
+    are spread by their position in the log."""
+    spread = F.when(F.col("key").isNull(), F.xxhash64("partition", "offset")).otherwise(F.xxhash64("key"))
+    return log.withColumn("out_partition", F.pmod(spread, F.lit(n)).cast("int"))
+
+
+def write_partitioned(df: DataFrame, path: str, column: str = "out_partition") -> None:
+    """Write records into one folder per output partition, one shuffle. Ranges of
+    positions are dealt to tasks by size, so a large output partition is written by
+    several. The path must not exist yet."""
+    (df.repartitionByRange(column, "partition", "offset")
+     .write.mode("errorifexists").partitionBy(column).parquet(path))

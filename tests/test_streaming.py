@@ -40,6 +40,10 @@ def test_ledger_stream_equals_batch_across_batches_and_restarts(spark, odd, scra
     got = rows_of_spark(sledger.read_ledger(spark, work).select("account", F.col("balance").cast("double")))
     want = rows_of_spark(bank.account_balances(spark, odd))
     assert_rows_match(got, want)
+    # Lookups read the kept table, not the log: there is none in this folder.
+    asked = spark.createDataFrame([(want[0][0],), ("nosuch",)], "account string")
+    found = {r["account"]: r["balance"] for r in bank.balance_lookup(spark, f"{scratch}/none", asked, work).collect()}
+    assert found == {want[0][0]: pytest.approx(want[0][1]), "nosuch": None}
 
 
 def test_relay_copies_each_record_once(spark, odd, scratch):
