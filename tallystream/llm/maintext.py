@@ -8,7 +8,7 @@ cheapest labelling is a minimum cut between the two labels."""
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -26,8 +26,11 @@ MARK_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that a start tag of the same kind, or any block after a p, closes.
-CLOSED_BY_NEXT = frozenset("p li dt dd tr td th".split())
+# Elements whose end tag may be left out, by the start tags that end them. Any block ends a p.
+ROW_GROUP = frozenset("td th tr thead tbody tfoot colgroup caption".split())
+ENDED_BY = {"li": frozenset(["li"]), **dict.fromkeys(("dt", "dd"), frozenset(["dt", "dd"])),
+            **dict.fromkeys(("td", "th"), frozenset(["td", "th"])), "tr": frozenset("td th tr colgroup caption".split()),
+            **dict.fromkeys(("thead", "tbody", "tfoot"), ROW_GROUP)}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Costs: above 0 speaks for main text, below 0 against it. STRONG outweighs all edges of a block.
@@ -66,6 +69,7 @@ class Element:
 class PageReader:
     """Collects a page's blocks while its tags go by."""
     open: list[Element] = field(default_factory=lambda: [Element("", 0, 0.0)])
+    names: Counter[str] = field(default_factory=Counter)  # of the open elements
     blocks: list[Block] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     links: int = 0
@@ -93,8 +97,8 @@ class PageReader:
         self.end_block()
         if name in VOID:
             return
-        if self.open[-1].name == "p" or name in CLOSED_BY_NEXT and self.open[-1].name == name:
-            self.open.pop()
+        while self.open[-1].name == "p" or self.open[-1].name in ENDED_BY.get(name, ()):
+            self.close()
         top = self.open[-1]
         cost = ELEMENT_COST.get(name, 0)
         article = top.article or name in ("article", "main")
@@ -110,6 +114,13 @@ class PageReader:
         self.elements += 1
         total = -STRONG if boilerplate else top.cost + cost
         self.open.append(Element(name, self.elements, total, article, boilerplate))
+        self.names[name] += 1
+
+    def close(self) -> str:
+        """Close the innermost element and return its name."""
+        name = self.open.pop().name
+        self.names[name] -= 1
+        return name
 
     def end(self, name: str) -> None:
         if name == "a":
@@ -117,10 +128,9 @@ class PageReader:
         if name in INLINE:
             return
         self.end_block()
-        for i in range(len(self.open) - 1, max(0, len(self.open) - 50), -1):
-            if self.open[i].name == name:
-                del self.open[i:]
-                break
+        if self.names[name]:  # else a stray end tag
+            while self.close() != name:
+                pass
 
 
 def read_blocks(html: str) -> list[Block]:
