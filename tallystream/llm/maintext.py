@@ -19,8 +19,11 @@ from tallystream.llm.common import map_values, read_corpus
 
 # Elements whose content is never shown as text.
 HIDDEN = "script|style|noscript|template|title|textarea|select|option|svg|iframe|object|button|canvas|audio|video|math"
-TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>])[^>]*+(?:/>|>.*?(?:</\1\s*>|\Z))|<[!?][^>]*+>?"
-                   r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-zA-Z][^>]*+>?", re.S | re.I)
+ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+# A slash before the end of a start tag closes svg and math elements only.
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/]){ATTRIBUTES}(?<=/)>"
+                   rf"|<({HIDDEN})(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>?"
+                   rf"|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})>|</?[a-zA-Z][^>]*+>?", re.S | re.I)
 MARKS = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 MARK_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
