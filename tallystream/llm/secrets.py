@@ -25,13 +25,21 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-# name = "literal", "name": 'literal', name: literal, name := other_name
-PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?\]?[\x20\t]*(?::=|=>|=|:)[\x20\t]*"""
-                  r"""(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]]+))""")
+# A type between a name and "=": ": str", ": Optional[str]", ": string | null", ": &'static str". A space must
+# follow unless it ends like a string type, as "key: dmFsdWU=" holds a value.
+ANNOTATION = (r"""[\x20\t]*:[\x20\t]*(?:&(?:'\w+[\x20\t]+)?(?:mut[\x20\t]+)?)?[A-Za-z_][\w.:]*+(?:[\[<][^\n="']{0,200}[\]>])?[?!*]*+"""
+              r"""(?:[\x20\t]*\|[\x20\t]*[\w.\[\]]+)*+(?:[\x20\t]+|(?<=str)|(?<=tring))""")
+# The same without a colon: "secret string", "secret As String", "secret VARCHAR(40)", "secret[40]".
+TYPE_WORD = (r"""(?i:(?:[\x20\t]+as)?[\x20\t]+(?:string|text|n?(?:var)?char2?)(?:\([0-9a-z]+\))?|\[\w*\])[\x20\t]*""")
+# name = "literal", "name": 'literal', name: literal, name := other_name, name: type = "literal"
+PAIR = re.compile(rf"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?\]?(?:(?:{ANNOTATION}|{TYPE_WORD})(?=:?=(?![=>])))?"""
+                  r"""[\x20\t]*(?::=|=>|=|:)[\x20\t]*(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]]+))""")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 # Parts of names that hold secrets, with how much each says.
 SENSITIVE = {"password": 0.6, "passwd": 0.6, "pwd": 0.6, "passphrase": 0.6, "pass": 0.5, "secret": 0.6, "token": 0.5,
              "credential": 0.6, "credentials": 0.6, "apikey": 0.6, "auth": 0.4, "private": 0.4, "key": 0.4, "signature": 0.3}
+# Names whose literal may be several words.
+PHRASE_NAME = re.compile(r"passw(?:or)?d|pwd|pass[_.-]?phrase", re.I)
 PLACEHOLDER = re.compile(r"^[<$%{\[]|example|changeme|placeholder|your[_-]|^(.)\1*$", re.I)
 MIN_LENGTH = 8
 
@@ -41,26 +49,33 @@ def name_weight(name: str) -> float:
     return max((SENSITIVE.get(part.lower(), 0.0) for part in NAME_PARTS.findall(name)), default=0.0)
 
 
-def literal_weight(value: str) -> float:
-    """How random a literal looks: up to 0.4, from its characters' entropy and kinds."""
-    if len(value) < MIN_LENGTH or PLACEHOLDER.search(value) or any(c.isspace() for c in value):
+def literal_weight(value: str, phrase: bool = False) -> float:
+    """How random a literal looks: up to 0.4, from its characters' entropy and kinds. One of
+    several words counts only as a `phrase`, by its entropy."""
+    spaced = any(c.isspace() for c in value)
+    if len(value) < MIN_LENGTH or PLACEHOLDER.search(value) or spaced and not phrase:
         return -1.0
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
+    if spaced:
+        return min(0.2, entropy / 20)
     kinds = sum(any(map(test, value)) for test in (str.isdigit, str.islower, str.isupper))
     return min(0.2, entropy / 20) + (0.1 if kinds > 1 else -0.1) + (0.1 if any(map(str.isdigit, value)) else 0.0)
 
 
-def assigned_literals(text: str) -> Iterator[tuple[int, int, float]]:
+def assigned_literals(text: str) -> Iterator[tuple[int, int, float, bool]]:
     """Each literal's span with the largest weight of the names it is assigned to, directly
-    or through other names."""
+    or through other names, and whether one of them may hold several words."""
     values: dict[str, tuple[int, int]] = {}
     weights: dict[tuple[int, int], float] = {}
+    phrases: set[tuple[int, int]] = set()
     for m in PAIR.finditer(text):
         name, group = m[1], next(g for g in (2, 3, 4) if m[g] is not None)
         place = values.get(m[4].rstrip("."), m.span(4)) if group == 4 else m.span(group)
         values[name] = place
         weights[place] = max(weights.get(place, 0.0), name_weight(name))
-    yield from ((*place, weight) for place, weight in weights.items())
+        if PHRASE_NAME.search(name):
+            phrases.add(place)
+    yield from ((*place, weight, place in phrases) for place, weight in weights.items())
 
 
 def find_secrets(text: str | None) -> list[Span]:
@@ -77,9 +92,9 @@ def find_secrets(text: str | None) -> list[Span]:
     found += [Span("hex", *m.span(), 0.6) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
         plain = list(found)
-        for start, end, weight in assigned_literals(text):
+        for start, end, weight, phrase in assigned_literals(text):
             if weight and not overlaps(start, end, plain):
-                score = weight + literal_weight(text[start:end])
+                score = weight + literal_weight(text[start:end], phrase)
                 if score >= THRESHOLD:
                     found.append(Span("literal", start, end, round(score, 2)))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
