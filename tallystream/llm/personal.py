@@ -24,7 +24,14 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# The start of an account number; the group holds what may follow, later words in capitals included.
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=((?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9]))")
+# How many characters an account number has, by country.
+IBAN_LENGTH = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 LOCAL_PHONE = re.compile(r"(?<![\w+.-])\(?[0-9]{3,5}\)?[\x20.-][0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![\w-])")
 ID_NUMBER = re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])")
 # Words near a span that speak for a kind, in the languages of the corpus.
@@ -54,6 +61,21 @@ def mod_97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Each account number up to the word end where its length and check digits fit; for a
+    country without a known length, the last one where the check digits do."""
+    done = 0
+    for m in IBAN.finditer(text):
+        start, end = m.start(), m.end(1)
+        while start >= done and end >= start + 15:
+            number = text[start:end].replace(" ", "")
+            if 15 <= len(number) == IBAN_LENGTH.get(number[:2], len(number)) and mod_97(number):
+                yield start, end
+                done = end
+                break
+            end = text.rfind(" ", start, end)
+
+
 def digits(text: str) -> str:
     return "".join(re.findall("[0-9]", text))
 
@@ -86,9 +108,7 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 8 <= len(digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if mod_97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    yield from (("iban", a, b) for a, b in _ibans(text))
     yield from (("local_phone", *m.span()) for m in LOCAL_PHONE.finditer(text) if 9 <= len(digits(m[0])) <= 12)
     yield from (("id_number", *m.span()) for m in ID_NUMBER.finditer(text))
 
