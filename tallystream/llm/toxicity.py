@@ -21,6 +21,7 @@ from tallystream.llm.common import keep_row, map_values, read_corpus
 BUCKETS = 1 << 20
 PREFIXES = range(3, 9)
 WORDS = re.compile(r"[^\W\d_]+")
+LEAST_ROWS = 3  # training texts that a term must occur in
 KNOWN_WORDS = 300_000  # words whose terms a task remembers at a time
 
 
@@ -52,11 +53,51 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def fit(texts: list[list[int]], labels: np.ndarray, terms: int = 1024, factors: int = 8, steps: int = 300,
-        decay: float = 1e-4, rate: float = 0.05, seed: int = 0) -> FactorizationMachine:
-    """Train on texts given as their terms. Up to `terms` terms take part, the ones most
-    associated with the label by the chi-squared statistic, and none whose association
-    chance would explain among that many candidates. Both labels weigh the same in total.
+def fit(texts: list[list[int]], labels: np.ndarray, factors: int = 8, passes: int = 10, decay: float = 1e-4,
+        rate: float = 0.5, seed: int = 0) -> FactorizationMachine:
+    """Train on texts given as their terms. All terms of at least LEAST_ROWS texts take part,
+    as one that says nothing by itself may do so next to another. Both labels weigh the same
+    in total.
+
+    The terms that tell by themselves are trained first, so that the many others, text by
+    text, only learn what those leave open."""
+    start = fit_telling(texts, labels, factors=factors, decay=decay, seed=seed)
+    labels = np.asarray(labels, np.float32)
+    positives = float(labels.sum())
+    if not 0 < positives < len(labels):
+        return start
+    occurs = np.zeros(BUCKETS, np.int32)
+    for text in texts:
+        occurs[text] += 1
+    occurs[start.terms] = LEAST_ROWS
+    terms = np.flatnonzero(occurs >= LEAST_ROWS)
+    place = np.full(BUCKETS, -1, np.int32)
+    place[terms] = np.arange(len(terms))
+    rng = np.random.default_rng(seed)
+    bias, weights = start.bias, np.zeros(len(terms), np.float32)
+    vectors = rng.normal(0, 0.01, (len(terms), factors)).astype(np.float32)
+    weights[place[start.terms]], vectors[place[start.terms]] = start.weights, start.vectors
+    share = np.where(labels == 1, 0.5 / positives, 0.5 / (len(labels) - positives)) * len(labels)
+    for _ in range(passes):
+        for row in rng.permutation(len(texts)):
+            found = place[texts[row]]
+            found = found[found >= 0]
+            w, v = weights[found], vectors[found]
+            both = v.sum(0)
+            total = bias + w.sum() + 0.5 * ((both ** 2).sum() - (v ** 2).sum())
+            error = float(share[row] * (1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels[row]))
+            step = rate / (1 + len(found))
+            bias -= step * error
+            weights[found] = w - step * (error + decay * w)
+            vectors[found] = v - step * (error * (both - v) + decay * v)
+    return FactorizationMachine(terms, float(bias), weights, vectors)
+
+
+def fit_telling(texts: list[list[int]], labels: np.ndarray, terms: int = 1024, factors: int = 8, steps: int = 300,
+                decay: float = 1e-4, rate: float = 0.05, seed: int = 0) -> FactorizationMachine:
+    """Train on up to `terms` terms only, the ones most associated with the label by the
+    chi-squared statistic, and none whose association chance would explain among that many
+    candidates.
 
     Without rows of both labels the model scores every text 0 (only 0s, or no rows) or 1."""
     labels = np.asarray(labels, np.float32)
