@@ -17,6 +17,10 @@ EXTERNAL = "external"
 # significant digits; 18 fractional and 20 integral digits hold them and their sums.
 MONEY = DecimalType(38, 18)
 
+# Amounts from here on are never posted: a double of this size no longer holds cents, and
+# below it sums of thousands of amounts, however large, fit into MONEY.
+TOO_LARGE = 10 ** 15
+
 # Log order of a record: record time, then its position in the log.
 LOG_ORDER = ("ts", "partition", "offset")
 
@@ -38,9 +42,10 @@ def is_kept_account(c: str | Column) -> Column:
 
 def money(c: str | Column) -> Column:
     """A double amount as an exact decimal (shortest decimal text of the double). Null if
-    it is 1e20 or more, infinite or not a number: such amounts are never posted, and
-    `transfers.unpostable` lists their records."""
-    return col(c).try_cast(MONEY)
+    it is TOO_LARGE or more, infinite or not a number: such amounts are never posted, and
+    `transfers.unpostable` and `decode.unpostable_legs` list their records."""
+    value = col(c).try_cast(MONEY)
+    return F.when(F.abs(value) < TOO_LARGE, value)
 
 
 def money_sum(*values: str | Column) -> Column:

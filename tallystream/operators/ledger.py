@@ -98,7 +98,7 @@ def ledger_invariant(records: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("account").isNull(), F.col("amount"))), zero).alias("null_legs"),
     )
     balances = account_balances(split_legs(records)).agg(
-        F.coalesce(F.sum(money("balance")), zero).alias("total_balance"))
+        F.coalesce(F.sum("balance"), zero).alias("total_balance"))
     totals = balances.crossJoin(totals)  # one row each
     gap = F.abs(F.col("total_balance") - (F.col("external_in") - F.col("external_out") - F.col("null_legs")))
     largest = F.greatest(*[F.abs(F.col(c)) for c in ("total_balance", "external_in", "external_out", "null_legs")])

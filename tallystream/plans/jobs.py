@@ -15,6 +15,7 @@ from tallystream.plans.logs import RESET_AT
 from tallystream.session import run_folder
 from tallystream.streaming import ledger as sledger
 from tallystream.streaming import logs as slogs
+from tallystream.streaming import settlement as ssettlement
 from tallystream.streaming import tables as stables
 
 
@@ -105,3 +106,12 @@ def gated_ledger_job(spark: SparkSession, folder: str, work: str | None = None)
     work = work or run_folder(spark, "gated-ledger")
     sledger.run_gated_ledger(spark, folder, work, opening_balances(read_table(spark, folder, "accounts")))
     return sledger.read_gated_ledger(spark, work).select("account", to_double("balance").alias("balance"))
+
+
+def continuous_settlement_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Settle the transfer stream day by day; returns what became of every transfer."""
+    from tallystream.operators.ledger import opening_balances
+    from tallystream.sources.tables import read_table
+    work = work or run_folder(spark, "daily-settlement")
+    ssettlement.run_daily_settlement(spark, folder, work, opening_balances(read_table(spark, folder, "accounts")))
+    return ssettlement.read_outcomes(spark, work)

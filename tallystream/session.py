@@ -101,3 +101,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
         return []
     fs, p = _fs(spark, path)
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder (empty when it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]

@@ -8,26 +8,31 @@ from pyspark.sql import functions as F
 from tallystream.operators.routing import route_amounts
 from tallystream.sources import decode, logs
 from tallystream.sources.tables import records, stream_table
+from tallystream.streaming.positions import new_records, remember
 from tallystream.streaming.store import committed_batches, latest_version, read_batches, run_to_completion, write_batch
 
+LOG = ["topic", "partition"]
+
 
 def _topic_stream(spark: SparkSession, source: str, name: str | None) -> DataFrame:
     raw = stream_table(spark, source, "raw_records")
-    if name:
-        raw = raw.filter(F.col("topic") == name)
-    return raw.dropDuplicates(["topic", "partition", "offset"])
+    return raw.filter(F.col("topic") == name) if name else raw
+
 
+def _run(stream: DataFrame, sink, work: str) -> None:
+    """Hand every micro-batch's new records to `sink`; copies of earlier ones are left out."""
+    def new_only(df: DataFrame, batch: int) -> None:
+        sink(new_records(df, f"{work}/positions", batch, LOG), batch)
+        remember(df, f"{work}/positions", batch, LOG)
 
-def _run(df: DataFrame, sink, checkpoint: str, mode: str = "append") -> None:
-    run_to_completion(lambda: df.writeStream.outputMode(mode).foreachBatch(sink)
-                      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_to_completion(lambda: stream.writeStream.foreachBatch(new_only)
+                      .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
 
 
 def run_relay(spark: SparkSession, source: str, work: str, name: str = decode.TEXT) -> None:
     """Copy a topic's records unchanged into a clean log, once each."""
-    src = _topic_stream(spark, source, name).select(
-        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "timestamp", "key", "value")
-    _run(src, lambda df, i: write_batch(df, f"{work}/clean", i), f"{work}/checkpoint")
+    clean = [F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "timestamp", "key", "value"]
+    _run(_topic_stream(spark, source, name), lambda df, i: write_batch(df.select(*clean), f"{work}/clean", i), work)
 
 
 def read_relay(spark: SparkSession, work: str) -> DataFrame:
@@ -37,16 +42,14 @@ def read_relay(spark: SparkSession, work: str) -> DataFrame:
 def run_transfer_intake(spark: SparkSession, source: str, work: str) -> None:
     """Decode JSON transfer records into a typed table; undecodable records go to a
     quarantine log with their original bytes."""
-    parsed = decode.parse_transfers(_topic_stream(spark, source, decode.TRANSFERS))
-
     def sink(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        df = decode.parse_transfers(df).persist()
         write_batch(df.filter("decodable").select("partition", "offset", *decode.TRANSFER_FIELDS), f"{work}/transfers", batch_id)
         write_batch(df.filter(~F.col("decodable")).select("topic", "partition", "offset", "timestamp", "key", "value"),
                     f"{work}/quarantine", batch_id)
         df.unpersist()
 
-    _run(parsed, sink, f"{work}/checkpoint")
+    _run(_topic_stream(spark, source, decode.TRANSFERS), sink, work)
 
 
 def read_transfer_intake(spark: SparkSession, work: str) -> DataFrame:
@@ -57,17 +60,15 @@ def run_amount_routing(spark: SparkSession, source: str, work: str, failing=None
     """Route amount records: clean ones to the onward log, undecodable ones to the
     decoding dead-letter log and business failures to the business dead-letter
     log, each dead letter with its original key and value bytes and an error text."""
-    routed = route_amounts(_topic_stream(spark, source, decode.AMOUNTS), failing)
-
     def sink(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        df = route_amounts(df, failing).persist()
         cols = ["partition", "offset", "timestamp", "key", "value", "attempts"]
         write_batch(df.filter(F.col("route") == "clean").select(*cols), f"{work}/clean", batch_id)
         write_batch(df.filter(F.col("route") == "decode_dlt").select(*cols, "error"), f"{work}/decode_dlt", batch_id)
         write_batch(df.filter(F.col("route") == "business_dlt").select(*cols, "error"), f"{work}/business_dlt", batch_id)
         df.unpersist()
 
-    _run(routed, sink, f"{work}/checkpoint")
+    _run(_topic_stream(spark, source, decode.AMOUNTS), sink, work)
 
 
 def read_amount_routes(spark: SparkSession, work: str) -> DataFrame:
@@ -100,7 +101,7 @@ def run_topic_monitor(spark: SparkSession, source: str, work: str) -> None:
         counts = logs.counts_since_reset(df, offsets, ("topic", "partition"))
         write_batch(counts.withColumn("reset", F.lit(reset)), f"{work}/counts", batch_id)
 
-    _run(_topic_stream(spark, source, None), sink, f"{work}/checkpoint")
+    _run(_topic_stream(spark, source, None), sink, work)
 
 
 def read_topic_monitor(spark: SparkSession, work: str) -> DataFrame:

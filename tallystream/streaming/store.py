@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystream.session import list_dirs, path_exists
+from tallystream.session import list_dirs, list_files, path_exists, read_marker, write_marker
+
+CHANGES = 8  # sets of changes that a summed table is read from before it is written as a whole
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -64,11 +67,38 @@ def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.parquet(path) if path else spark.createDataFrame([], schema)
 
 
-def latest_by_batch(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Current rows of an update log: per key, the row of the latest batch."""
-    value_cols = [c for c in updates.columns if c not in keys]
-    last = updates.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("__v"))
-    return last.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in value_cols])
+def summed(spark: SparkSession, parts: list[str], schema: str) -> DataFrame:
+    """A table of sums per key, kept as the tables `parts`: an earlier state of it and the
+    changes since. The first column of `schema` is the key."""
+    rows = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+    key, *values = rows.schema.fields
+    return rows.groupBy(key.name).agg(*[F.sum(v.name).cast(v.dataType).alias(v.name) for v in values])
+
+
+def add_changes(changes: DataFrame, table: str, version: str, parts: list[str], schema: str) -> list[str]:
+    """Add changes per key to a summed table; returns its new parts. Only the changes are
+    written, but for every CHANGES-th time, when the whole table is. Writing a version again
+    replaces it."""
+    spark = changes.sparkSession
+    changes.write.mode("overwrite").parquet(f"{table}/changes/{version}")
+    parts = [*parts, f"{table}/changes/{version}"]
+    if len(parts) <= CHANGES:
+        return parts
+    summed(spark, parts, schema).write.mode("overwrite").parquet(f"{table}/whole/{version}")
+    return [f"{table}/whole/{version}"]
+
+
+def write_note(spark: SparkSession, folder: str, batch: int, content: object) -> None:
+    """What a job has to remember after a batch. It is written last, so it also says that the
+    batch is finished."""
+    write_marker(spark, f"{folder}/{batch}", json.dumps(content))
+
+
+def read_note(spark: SparkSession, folder: str, batch: int | None = None, default: object = None) -> object:
+    """The note of a batch, or else the latest; `default` before the first."""
+    if batch is None:
+        batch = max((int(name) for name in list_files(spark, folder) if name.isdigit()), default=-1)
+    return json.loads(read_marker(spark, f"{folder}/{batch}") or json.dumps(default))
 
 
 def run_to_completion(writer_factory: Callable[[], StreamingQuery]) -> None:

@@ -44,12 +44,22 @@ def test_instants_need_a_date_and_default_to_utc(spark):
 
 def test_an_amount_too_large_for_money_does_not_stop_the_ledger(spark):
     rows = [("x", "a", "b", amount, T0, "CREATED", 0, 0, n, T0)
-            for n, amount in enumerate([5.0, 1e20, float("inf"), float("nan"), 9e19])]
+            for n, amount in enumerate([5.0, 1e20, float("inf"), float("nan"), 9e14, 6e19, 6e19, 1e15])]
     sent = spark.createDataFrame(rows, SCHEMAS["transfers"])
     balances = {r.account: float(r.balance) for r in ledger.account_balances(ledger.split_legs(sent)).collect()}
-    assert balances == {"a": -9e19 - 5, "b": 9e19 + 5}
-    assert {r.offset for r in transfers.unpostable(sent).collect()} == {1, 2, 3}
+    assert balances == {"a": -9e14 - 5, "b": 9e14 + 5}
+    assert {r.offset for r in transfers.unpostable(sent).collect()} == {1, 2, 3, 5, 6, 7}
+    statement = ledger.running_balances(ledger.all_legs(sent)).collect()
+    assert {r.offset: float(r.balance_after) for r in statement if r.account == "b"} == {0: 5, 4: 9e14 + 5}
     opening = spark.createDataFrame([], "account string, balance decimal(38,18)")
     settled = settlement.settle(spark, sent, opening, run_folder(spark, "t-large"))
     assert {r.offset: r.outcome for r in settled.outcomes.collect()} == {
-        0: "DEAD_LETTER", 1: "INVALID", 2: "INVALID", 3: "INVALID", 4: "DEAD_LETTER"}
+        0: "DEAD_LETTER", 4: "DEAD_LETTER", **dict.fromkeys((1, 2, 3, 5, 6, 7), "INVALID")}
+
+
+def test_a_leg_too_large_for_money_is_left_out_and_listed(spark):
+    values = [json.dumps({"txId": "t", "account": "a", "amount": amount}).encode() for amount in (2.5, 1e21)]
+    log = spark.createDataFrame([(decode.LEGS, 0, n, T0, b"a", v) for n, v in enumerate(values)],
+                                "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    assert [tuple(r) for r in decode.legs_balances(log).collect()] == [("a", 2.5, 1)]
+    assert [r.offset for r in decode.unpostable_legs(log).collect()] == [1]
