@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystream.functions.columns import to_double
 from tallystream.plans.logs import RESET_AT
 from tallystream.session import run_folder
+from tallystream.streaming import debits
 from tallystream.streaming import ledger as sledger
 from tallystream.streaming import logs as slogs
 from tallystream.streaming import settlement as ssettlement
@@ -115,3 +116,13 @@ def continuous_settlement_job(spark: SparkSession, folder: str, work: str | None
     work = work or run_folder(spark, "daily-settlement")
     ssettlement.run_daily_settlement(spark, folder, work, opening_balances(read_table(spark, folder, "accounts")))
     return ssettlement.read_outcomes(spark, work)
+
+
+def debit_check_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Check the debits of the transfer stream against each sender's kept balance, credits
+    not counted; returns every debit with its decision."""
+    from tallystream.operators.ledger import opening_balances
+    from tallystream.sources.tables import read_table
+    work = work or run_folder(spark, "debit-checks")
+    debits.run_debit_checks(spark, folder, work, opening_balances(read_table(spark, folder, "accounts")))
+    return debits.read_debit_checks(spark, work).withColumn("balance_after", to_double("balance_after"))
