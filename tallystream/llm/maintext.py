@@ -46,38 +46,43 @@ MARK_COST = dict.fromkeys(
     notice sidebar menu nav navbar navigation footer header masthead breadcrumb breadcrumbs comment comments disqus reply
     replies respond share sharing social related recommended newsletter subscribe signup login popup modal overlay widget
     toolbar pagination pager copyright legal disclaimer skip search complementary contentinfo""".split(), -STRONG)
+# Names such as "has-sidebar" or "comments-open" tell of something elsewhere on the page.
+STATE_WORDS = frozenset("has have with without no not is are free open closed enabled disabled active inactive on off".split())
 MARK_COST |= dict.fromkeys("article content post entry story main body text prose".split(), 3)
 NEXT_EDGE, SIBLING_EDGE = 1, 1
 
 
 @dataclass
 class Block:
-    """A run of text between block-level tags, with its open elements."""
+    """A run of text between block-level tags, and the element it is in."""
     text: str
     parent: int
-    cost: float
     linked: int = 0
 
 
 @dataclass
 class Element:
+    """An element by its number in page order. `wrapper` says that it may surround the whole
+    page: only its name or class speaks against it, and that can be wrong."""
     name: str
     number: int
+    parent: int
     cost: float
     article: bool = False
-    boilerplate: bool = False
+    wrapper: bool = False
+    titled: bool = False  # it is, or holds, what main text has: a first heading, a main part, an article
 
 
 @dataclass
 class PageReader:
     """Collects a page's blocks while its tags go by."""
-    open: list[Element] = field(default_factory=lambda: [Element("", 0, 0.0)])
+    open: list[Element] = field(default_factory=lambda: [Element("", 0, 0, 0.0)])
+    seen: list[Element] = field(default_factory=list)
     names: Counter[str] = field(default_factory=Counter)  # of the open elements
     blocks: list[Block] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     links: int = 0
     linked: int = 0
-    elements: int = 0
 
     def text(self, piece: str) -> None:
         if piece:
@@ -88,8 +93,7 @@ class PageReader:
     def end_block(self) -> None:
         text = " ".join(unescape("".join(self.parts)).split()) if self.parts else ""
         if text:
-            top = self.open[-1]
-            self.blocks.append(Block(text, top.number, top.cost, min(self.linked, len(text))))
+            self.blocks.append(Block(text, self.open[-1].number, min(self.linked, len(text))))
         self.parts, self.linked = [], 0
 
     def start(self, name: str, attributes: str) -> None:
@@ -107,16 +111,16 @@ class PageReader:
         article = top.article or name in ("article", "main")
         if name == "header" and article:
             cost = 0  # an article's own heading
+        wrapper = cost > -STRONG or name == "form"
         for marks in MARKS.findall(attributes) if attributes else ():
-            words = [w.lower() for w in MARK_WORDS.findall(" ".join(marks))]
-            found = [MARK_COST.get(w, 0) for w in words]
+            names = [[w.lower() for w in MARK_WORDS.findall(mark)] for mark in " ".join(marks).split()]
+            found = [MARK_COST.get(w, 0) for words in names if STATE_WORDS.isdisjoint(words) for w in words]
             cost += min([0, *found]) or max([0, *found])
         if name in ("body", "html"):
             cost = max(cost, 0)
-        boilerplate = top.boilerplate or cost <= -STRONG / 2
-        self.elements += 1
-        total = -STRONG if boilerplate else top.cost + cost
-        self.open.append(Element(name, self.elements, total, article, boilerplate))
+        titled = name in ("h1", "main", "form") or name == "article" and cost > 0
+        self.seen.append(Element(name, len(self.seen) + 1, top.number, cost, article, wrapper, titled))
+        self.open.append(self.seen[-1])
         self.names[name] += 1
 
     def close(self) -> str:
@@ -136,8 +140,30 @@ class PageReader:
                 pass
 
 
-def read_blocks(html: str) -> list[Block]:
-    """A page's text blocks in order; malformed markup is read as browsers do, roughly."""
+def surroundings(elements: list[Element], blocks: list[Block]) -> list[float]:
+    """What each element's name and class, and those around it, say about text in it.
+
+    Everything in boilerplate is boilerplate. An element that may be a wrapper is not if it
+    holds most of the page's text that is no link, and a title."""
+    chars = [0] * (len(elements) + 1)
+    for block in blocks:
+        chars[block.parent] += len(block.text) - block.linked
+    titled = [False, *(e.titled for e in elements)]
+    for e in reversed(elements):  # an element comes after those around it
+        chars[e.parent] += chars[e.number]
+        titled[e.parent] |= titled[e.number]
+    costs = [0.0]
+    for e in elements:
+        around, cost = costs[e.parent], e.cost
+        if cost <= -STRONG / 2 and e.wrapper and titled[e.number] and 2 * chars[e.number] > chars[0]:
+            cost = 0
+        costs.append(-STRONG if around == -STRONG or cost <= -STRONG / 2 else around + cost)
+    return costs
+
+
+def read_blocks(html: str) -> tuple[list[Block], list[float]]:
+    """A page's text blocks in order, and what their surroundings say about each; malformed
+    markup is read as browsers do, roughly."""
     reader, at = PageReader(), 0
     for m in TOKEN.finditer(html):
         reader.text(html[at:m.start()])
@@ -146,14 +172,15 @@ def read_blocks(html: str) -> list[Block]:
             (reader.end if m[2] else reader.start)(*((m[3].lower(),) if m[2] else (m[3].lower(), m[4])))
     reader.text(html[at:])
     reader.end_block()
-    return reader.blocks
+    costs = surroundings(reader.seen, reader.blocks)
+    return reader.blocks, [costs[block.parent] for block in reader.blocks]
 
 
-def block_cost(block: Block) -> float:
+def block_cost(block: Block, around: float) -> float:
     """How much speaks for a block being main text."""
     share = block.linked / len(block.text)
     words = block.text.count(" ") + 1
-    return block.cost + min(words, 40) / 10 - 0.5 - 6 * (share > 0.6) * (words < 30)
+    return around + min(words, 40) / 10 - 0.5 - 6 * (share > 0.6) * (words < 30)
 
 
 def edges(blocks: list[Block]) -> dict[tuple[int, int], float]:
@@ -176,8 +203,9 @@ def minimum_cut(costs: list[float], cut: dict[tuple[int, int], float]) -> list[b
     is above 0, one labelled True if it is below, and an edge between labels its weight.
 
     A node that outweighs its edges has its own label in a cheapest labelling, so it is
-    settled first and passes its edges on to its neighbours as costs. Augmenting paths
-    then label what is left."""
+    settled first and passes its edges on to its neighbours as costs. What is left above 0
+    sends its cost along the shortest ways to nodes below. Where it finds none, all that it
+    still reaches is on its side of the cut, and no later way leads through there."""
     costs = list(costs)
     near: list[dict[int, float]] = [{} for _ in costs]
     for (a, b), weight in cut.items():
@@ -194,48 +222,46 @@ def minimum_cut(costs: list[float], cut: dict[tuple[int, int], float]) -> list[b
                 del near[j][i]
                 waiting.append(j)
             near[i] = {}
-    left = [i for i, known in enumerate(label) if known is None]
-    while path := _augmenting_path(left, costs, near):
-        flow = min(costs[path[0]], -costs[path[-1]], *[near[a][b] for a, b in zip(path, path[1:])])
-        costs[path[0]] -= flow
-        costs[path[-1]] += flow
-        for a, b in zip(path, path[1:]):
-            near[a][b] -= flow
-            near[b][a] += flow
-    reached = _reached([i for i in left if costs[i] > 0], near)
-    return [i in reached if known is None else known for i, known in enumerate(label)]
-
-
-def _augmenting_path(nodes: list[int], costs: list[float], near: list[dict[int, float]]) -> list[int] | None:
-    """The shortest way with free capacity from a node above 0 to one below."""
-    before = _reached([i for i in nodes if costs[i] > 0], near)
-    end = next((i for i in before if costs[i] < 0), None)
-    if end is None:
-        return None
-    path = [end]
-    while (i := before[path[-1]]) is not None:
-        path.append(i)
-    return path[::-1]
-
-
-def _reached(start: list[int], near: list[dict[int, float]]) -> dict[int, int | None]:
-    """Nodes within reach, each with the node before it, nearest first."""
-    before: dict[int, int | None] = dict.fromkeys(start)
-    waiting = deque(start)
+    for start in [i for i, known in enumerate(label) if known is None]:
+        while label[start] is None and costs[start] > 1e-9:
+            path, reached = _way_down(start, costs, near, label)
+            if not path:
+                for i in reached:
+                    label[i] = True
+                break
+            flow = min(costs[start], -costs[path[-1]], *[near[a][b] for a, b in zip(path, path[1:])])
+            costs[start] -= flow
+            costs[path[-1]] += flow
+            for a, b in zip(path, path[1:]):
+                near[a][b] -= flow
+                near[b][a] += flow
+    return [bool(known) for known in label]
+
+
+def _way_down(start: int, costs: list[float], near: list[dict[int, float]], label: list[bool | None]
+              ) -> tuple[list[int], dict[int, int | None]]:
+    """The shortest way with free capacity to a node below 0, if any, and all nodes reached."""
+    before: dict[int, int | None] = {start: None}
+    waiting = deque([start])
     while waiting:
         i = waiting.popleft()
+        if costs[i] < -1e-9:
+            path = [i]
+            while (i := before[path[-1]]) is not None:
+                path.append(i)
+            return path[::-1], before
         for j, free in near[i].items():
-            if free > 1e-9 and j not in before:
+            if free > 1e-9 and j not in before and label[j] is None:
                 before[j] = i
                 waiting.append(j)
-    return before
+    return [], before
 
 
 def main_text(html: str | None) -> str:
     """The main text of a page: its blocks joined by single spaces; empty for a null, an
     empty page or one of boilerplate only."""
-    blocks = read_blocks(html or "")
-    kept = minimum_cut([block_cost(b) for b in blocks], edges(blocks))
+    blocks, around = read_blocks(html or "")
+    kept = minimum_cut(list(map(block_cost, blocks, around)), edges(blocks))
     return " ".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 

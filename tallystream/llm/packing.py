@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -23,9 +24,11 @@ from tallystream.llm.common import map_values, read_corpus, record_batch, saved
 WINDOW = 1024
 END_ID = 0  # ends every document
 SHARD_TOKENS = 1_000_000  # of document ends that share an index
-QUERY_TERMS = 12  # a seed document searches with its rarest terms
+QUERY_TERMS = 12  # a seed document searches with so many of its terms at a time, the rarest first
 K1, B = 1.2, 0.75  # the usual BM25 parameters
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SLOW_VOCABULARY = "byte_bpe_50k.json"  # for texts whose white space is too long for the faster library
+LONG_SPACE = re.compile(r"(?<!\s)\s{100000}")
 END_OF_TEXT = {"<|endoftext|>": 50256}
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -59,7 +62,12 @@ def encoder(folder: str) -> Callable[[str | None], dict]:
     def encode(text: str | None) -> dict:
         if not loaded:
             loaded.append(tokenizer(folder))
-        ids = np.append(loaded[0].encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
+        if text and LONG_SPACE.search(text):
+            from tokenizers import Tokenizer
+            ids = Tokenizer.from_file(os.path.join(folder, SLOW_VOCABULARY)).encode(text, add_special_tokens=False).ids
+        else:
+            ids = loaded[0].encode_to_numpy(text or "", allowed_special="all")
+        ids = np.append(ids, END_ID).astype("<u4")
         whole = len(ids) // WINDOW * WINDOW
         tail = ids[whole:].astype("<u2")
         pairs = (tail[:-1].astype(np.uint64) << np.uint64(16)) | tail[1:]
@@ -86,19 +94,18 @@ class ShardIndex:
         self.documents = documents
         self.unused = np.ones(len(documents), bool)
 
-    def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents that share rare terms with a document, best first."""
+    def neighbours(self, seed: int) -> Iterator[int]:
+        """Unused documents that share terms with a document: first those that share its
+        rarest terms, best first, then those that share only more common ones."""
         terms = np.unique(self.documents[seed])
         terms = terms[self.spread[terms] > 1]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(self.spread[terms], QUERY_TERMS)[:QUERY_TERMS]]
-        if not len(terms):
-            return terms
-        runs = [slice(self.first[t], self.first[t + 1]) for t in terms]
-        scores = np.bincount(np.concatenate([self.owners[r] for r in runs]),
-                             np.concatenate([self.weights[r] for r in runs]), len(self.documents)) * self.unused
-        found = np.flatnonzero(scores)
-        return found[np.argsort(-scores[found], kind="stable")]
+        terms = terms[np.argsort(self.spread[terms], kind="stable")]
+        for i in range(0, len(terms), QUERY_TERMS):
+            runs = [slice(self.first[t], self.first[t + 1]) for t in terms[i:i + QUERY_TERMS]]
+            scores = np.bincount(np.concatenate([self.owners[r] for r in runs]),
+                                 np.concatenate([self.weights[r] for r in runs]), len(self.documents)) * self.unused
+            found = np.flatnonzero(scores)
+            yield from found[np.argsort(-scores[found], kind="stable")].tolist()
 
 
 def fill_windows(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[list[tuple[int, int, int]]]:
@@ -124,7 +131,7 @@ def fill_windows(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[
             if not free:
                 break
             if ranked is None:
-                ranked = iter(index.neighbours(seed))
+                ranked = index.neighbours(seed)
             best = next(ranked, None)
             if best is None:
                 while following < len(documents) and not index.unused[following]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm.common import map_values, read_corpus
-from tallystream.llm.spans import SPANS, Span, as_rows, count_kind, joined, of_kinds, overlaps
+from tallystream.llm.spans import SPANS, Covered, Span, as_rows, count_kind, joined, of_kinds
 
 # Found by pattern and checksum alone.
 PLAIN_KINDS = ("email", "ip", "card", "phone")
@@ -100,7 +100,8 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     if "@" in text:
         yield from (("email", a, b) for a, b in _emails(text))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) < 4 and int(part or 0) <= 255 for part in parts):
             yield "ip", *m.span()
     for m in CARD.finditer(text):
         if len(m[0]) >= 16 and 16 <= len(number := digits(m[0])) <= 19 and luhn(number):
@@ -120,9 +121,12 @@ def find_personal_data(text: str | None) -> list[Span]:
     and must not overlap a plain one. A null text has none."""
     text = text or ""
     found: list[Span] = []
+    last, covered = None, Covered([])
     for kind, start, end in _proposals(text):
         plain = kind in PLAIN_KINDS
-        if not plain and overlaps(start, end, found):
+        if kind != last:  # spans of one kind do not overlap
+            last, covered = kind, Covered(found)
+        if not plain and covered.overlaps(start, end):
             continue
         around = f"{text[max(0, start - CONTEXT):start]} {text[end:end + CONTEXT]}"
         score = BASE_SCORE[kind] + 0.3 * bool(SPEAKS_FOR[kind].search(around)) - 0.3 * bool(SPEAKS_AGAINST.search(around))

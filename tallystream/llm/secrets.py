@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm.common import map_values, read_corpus
-from tallystream.llm.spans import SPANS, Span, as_rows, count_kind, joined, of_kinds, overlaps
+from tallystream.llm.spans import SPANS, Covered, Span, as_rows, count_kind, joined, of_kinds
 
 PLAIN_KINDS = ("assign", "access", "hex")
 KINDS = (*PLAIN_KINDS, "literal")
@@ -91,9 +91,9 @@ def find_secrets(text: str | None) -> list[Span]:
     found += [Span("access", *m.span(), 0.9) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [Span("hex", *m.span(), 0.6) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
-        plain = list(found)
+        plain = Covered(found)
         for start, end, weight, phrase in assigned_literals(text):
-            if weight and not overlaps(start, end, plain):
+            if weight and not plain.overlaps(start, end):
                 score = weight + literal_weight(text[start:end], phrase)
                 if score >= THRESHOLD:
                     found.append(Span("literal", start, end, round(score, 2)))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterable
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -22,8 +25,17 @@ def as_rows(spans: list[Span]) -> list[dict]:
     return [s._asdict() for s in spans]
 
 
-def overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(s.start < end and start < s.end for s in spans)
+class Covered:
+    """The places that some spans cover."""
+
+    def __init__(self, spans: Iterable[Span]):
+        spans = sorted(spans, key=lambda s: s.start)
+        self.starts = [s.start for s in spans]
+        self.ends = list(accumulate((s.end for s in spans), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
 
 
 def of_kinds(spans: str, kinds: tuple[str, ...]) -> Column:
