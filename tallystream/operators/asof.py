@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def _bucket(ts: str, bucket_seconds: int):
     unit = bucket_seconds * 1_000_000
     micros = F.unix_micros(F.col(ts))
@@ -35,17 +34,13 @@ def asof_join(facts: DataFrame, changes: DataFrame, fact_key: str, change_key: s
     the value column `value`, null for deletes). Adds column `out`."""
     order = list(change_order)
     fact_cols = facts.columns
-    value_type = changes.schema[value].dataType
-
-    keyed = facts.filter(F.col(fact_key).isNotNull())
-    unkeyed = facts.filter(F.col(fact_key).isNull()).withColumn(out, F.lit(None).cast(value_type))
-
     # A non-null wrapper so that a delete is carried forward, not skipped.
-    ch = changes.select(F.col(change_key).alias("__k"), F.col(order[0]).alias("__ts"),
+    # Facts without a key stay in the scan, by hour, and find no change.
+    ch = changes.filter(F.col(change_key).isNotNull()).select(F.col(change_key).alias("__k"), F.col(order[0]).alias("__ts"),
                         *[F.col(c).alias(f"__o{i}") for i, c in enumerate(order[1:])],
                         F.struct(F.col(value).alias("v")).alias("__w"))
     ch = ch.withColumn("__b", _bucket("__ts", bucket_seconds))
-    fa = keyed.select(*[F.col(c) for c in fact_cols], F.col(fact_key).alias("__k"), F.col("ts").alias("__ts"))
+    fa = facts.select(*[F.col(c) for c in fact_cols], F.col(fact_key).alias("__k"), F.col("ts").alias("__ts"))
     fa = fa.withColumn("__b", _bucket("__ts", bucket_seconds))
 
     # Value at the start of each bucket holding facts: the last change of any
@@ -67,6 +62,5 @@ def asof_join(facts: DataFrame, changes: DataFrame, fact_key: str, change_key: s
     scanned = (rows.withColumn("__in", F.last("__w", ignorenulls=True).over(wb))
                .filter(F.col("__kind") == 1))
     joined = scanned.join(carry, on=["__k", "__b"], how="left")
-    result = joined.select(*[F.col(c) for c in fact_cols],
-                           F.coalesce(F.col("__in"), F.col("__carry")).getField("v").alias(out))
-    return result.unionByName(unkeyed)
+    return joined.select(*[F.col(c) for c in fact_cols],
+                         F.coalesce(F.col("__in"), F.col("__carry")).getField("v").alias(out))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.columns import utc_day
 from tallystream.operators.asof import asof_join
+from tallystream.operators.changelog import version_history
 
 SONG_FIELDS = ["album", "artist", "name", "genre"]
 
@@ -28,6 +29,21 @@ def plays_with_song(chartable: DataFrame, songs: DataFrame, bucket_seconds: int
                      "song_id", "id", "song", "song", bucket_seconds)
 
 
+def song_versions(chartable: DataFrame, songs: DataFrame) -> DataFrame:
+    """Every record of the songs changelog as a version: its validity, the plays counted under
+    it, and whether it starts a count (an edit back to an earlier value goes on with that one's)."""
+    first = F.struct("ts", "partition", "offset")
+    history = version_history(songs, "id", "song").withColumn(
+        "__first", F.min(F.struct(F.col("valid_from").alias("ts"), "partition", "offset")).over(Window.partitionBy("id", "song")))
+    tagged = songs.withColumn("place", F.when(F.col("song").isNotNull(), first))
+    plays = (asof_join(chartable.select("song_id", "ts"), tagged, "song_id", "id", "place", "place")
+             .filter("place is not null").groupBy(F.col("song_id").alias("id"), "place.partition", "place.offset")
+             .agg(F.count("*").alias("plays")))
+    started = ~F.col("deleted") & (F.col("__first") == F.struct(F.col("valid_from").alias("ts"), "partition", "offset"))
+    return history.join(plays, ["id", "partition", "offset"], "left").select(
+        "id", "version", "song", "valid_from", "valid_to", F.coalesce("plays", F.lit(0)).alias("plays"), started.alias("starts_count"))
+
+
 def song_play_counts(with_song: DataFrame) -> DataFrame:
     """Plays and last play time per distinct song record value."""
     return (with_song.filter(F.col("song").isNotNull())

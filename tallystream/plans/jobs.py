@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallystream.functions.columns import to_double
 from tallystream.plans.logs import RESET_AT
 from tallystream.session import run_folder
-from tallystream.streaming import debits
+from tallystream.streaming import audience, debits
 from tallystream.streaming import ledger as sledger
 from tallystream.streaming import logs as slogs
 from tallystream.streaming import settlement as ssettlement
@@ -126,3 +126,17 @@ def debit_check_job(spark: SparkSession, folder: str, work: str | None = None) -
     work = work or run_folder(spark, "debit-checks")
     debits.run_debit_checks(spark, folder, work, opening_balances(read_table(spark, folder, "accounts")))
     return debits.read_debit_checks(spark, work).withColumn("balance_after", to_double("balance_after"))
+
+
+def transfer_requests_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Complete the stream of bare payment requests into transfers; returns the transfer log."""
+    work = work or run_folder(spark, "requests")
+    slogs.run_transfer_requests(spark, folder, work)
+    return slogs.read_transfer_requests(spark, work)
+
+
+def region_audience_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Users, active users and views per region, where users take their views along."""
+    work = work or run_folder(spark, "audience")
+    audience.run_region_audience(spark, folder, work)
+    return audience.read_region_audience(spark, work)

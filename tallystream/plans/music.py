@@ -91,3 +91,9 @@ def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Songs with at least 1% of all plays, in one bounded-memory pass."""
     return heavy_hitters(records(spark, folder, "plays"), "song_id", 0.01)
+
+
+def song_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each version of every song with its validity and the plays counted under it."""
+    plays = records(spark, folder, "plays", F.col("duration") >= 30_000)
+    return charts.song_versions(plays, records(spark, folder, "songs"))

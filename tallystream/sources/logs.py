@@ -82,3 +82,18 @@ def write_partitioned(df: DataFrame, path: str, column: str = "out_partition") -
     several. The path must not exist yet."""
     (df.repartitionByRange(column, "partition", "offset")
      .write.mode("errorifexists").partitionBy(column).parquet(path))
+
+
+def reader_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """How far each reader's committed offset lies behind the end of every partition of the
+    topics it reads.
+
+    `commits` is a changelog (reader, topic, topic_partition -> next_offset) whose last record
+    in log order counts; without a committed offset a reader starts at the earliest record."""
+    ends = log.groupBy("topic", "partition").agg(F.max("offset").alias("last_offset"), F.min("offset").alias("__first"))
+    committed = commits.groupBy("reader", "topic", F.col("topic_partition").alias("partition")).agg(
+        F.max_by("next_offset", F.struct("ts", commits["partition"], "offset")).alias("committed_offset"))
+    lag = F.col("last_offset") + 1 - F.coalesce("committed_offset", "__first")
+    return (commits.select("reader", "topic").distinct().join(ends, "topic")
+            .join(committed, ["reader", "topic", "partition"], "left")
+            .select("reader", "topic", "partition", "last_offset", "committed_offset", F.greatest(lag, F.lit(0)).alias("lag")))

@@ -79,6 +79,13 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("genre", T.StringType())])),
         *_ENVELOPE,
     ]),
+    "reader_commits": T.StructType([
+        T.StructField("reader", T.StringType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("next_offset", T.LongType()),
+        *_ENVELOPE,
+    ]),
     "plays": T.StructType([
         T.StructField("song_id", T.LongType()),
         T.StructField("duration", T.LongType()),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystream.operators import transfers
 from tallystream.operators.routing import route_amounts
 from tallystream.sources import decode, logs
 from tallystream.sources.tables import records, stream_table
@@ -19,11 +20,11 @@ def _topic_stream(spark: SparkSession, source: str, name: str | None) -> DataFra
     return raw.filter(F.col("topic") == name) if name else raw
 
 
-def _run(stream: DataFrame, sink, work: str) -> None:
+def _run(stream: DataFrame, sink, work: str, log: list[str] = LOG) -> None:
     """Hand every micro-batch's new records to `sink`; copies of earlier ones are left out."""
     def new_only(df: DataFrame, batch: int) -> None:
-        sink(new_records(df, f"{work}/positions", batch, LOG), batch)
-        remember(df, f"{work}/positions", batch, LOG)
+        sink(new_records(df, f"{work}/positions", batch, log), batch)
+        remember(df, f"{work}/positions", batch, log)
 
     run_to_completion(lambda: stream.writeStream.foreachBatch(new_only)
                       .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
@@ -56,6 +57,16 @@ def read_transfer_intake(spark: SparkSession, work: str) -> DataFrame:
     return read_batches(spark, f"{work}/transfers").drop("batch_id")
 
 
+def run_transfer_requests(spark: SparkSession, source: str, work: str) -> None:
+    """Complete bare requests (sender, receiver, amount) into transfers and publish each once."""
+    _run(stream_table(spark, source, "transfers").select("partition", "offset", "ts", "from_account", "to_account", "amount"),
+         lambda df, i: write_batch(transfers.complete_requests(df), f"{work}/transfers", i), work, ["partition"])
+
+
+def read_transfer_requests(spark: SparkSession, work: str) -> DataFrame:
+    return read_batches(spark, f"{work}/transfers").drop("batch_id")
+
+
 def run_amount_routing(spark: SparkSession, source: str, work: str, failing=None) -> None:
     """Route amount records: clean ones to the onward log, undecodable ones to the
     decoding dead-letter log and business failures to the business dead-letter

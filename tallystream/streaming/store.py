@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallystream.session import list_dirs, list_files, path_exists, read_marker, write_marker
 
@@ -69,10 +70,12 @@ def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 def summed(spark: SparkSession, parts: list[str], schema: str) -> DataFrame:
     """A table of sums per key, kept as the tables `parts`: an earlier state of it and the
-    changes since. The first column of `schema` is the key."""
+    changes since. The first column of `schema` is the key. Of structs the largest is kept
+    instead of a sum."""
     rows = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
     key, *values = rows.schema.fields
-    return rows.groupBy(key.name).agg(*[F.sum(v.name).cast(v.dataType).alias(v.name) for v in values])
+    kept = [F.max(v.name) if isinstance(v.dataType, StructType) else F.sum(v.name).cast(v.dataType) for v in values]
+    return rows.groupBy(key.name).agg(*[column.alias(v.name) for column, v in zip(kept, values)])
 
 
 def add_changes(changes: DataFrame, table: str, version: str, parts: list[str], schema: str) -> list[str]:
