@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["transfers", "accounts", "raw_records", "shop_customers", "shop_products", "shop_orders",
-          "user_profiles", "page_views", "songs", "plays"]
+          "user_profiles", "page_views", "songs", "plays", "reader_commits"]
 
 
 def duck(folder: str):
