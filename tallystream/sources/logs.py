@@ -31,11 +31,11 @@ def next_offsets(read: DataFrame, starts: DataFrame | None = None) -> DataFrame:
 
 
 def head_log(log: DataFrame, n: int = 3) -> DataFrame:
-    """The first n records in log order (timestamp, partition, offset), numbered."""
-    order = [F.col("timestamp"), F.col("partition"), F.col("offset")]
-    first = log.orderBy(*order).limit(n)
-    return first.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
-                        "partition", "offset", "timestamp", "key", "value")
+    """The first n records in log order (timestamp, partition, offset), numbered. The log may
+    hold copies, which share a place; every task keeps the rows of its first n places only."""
+    place = F.dense_rank().over(Window.orderBy("timestamp", "partition", "offset")).cast("int")
+    columns = ["partition", "offset", "timestamp", "key", "value"]
+    return log.select(place.alias("position"), *columns).filter(F.col("position") <= n).dropDuplicates(["position"])
 
 
 def offset_gaps(raw: DataFrame) -> DataFrame:
