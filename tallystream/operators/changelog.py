@@ -3,10 +3,11 @@ overwrites earlier ones and a null value deletes the key."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystream.functions.columns import log_position
+from tallystream.functions.columns import log_position, utc_hour
+from tallystream.streaming.store import committed_batches, previous_version, read_batches, write_batch
 
 
 def latest_by_key(changelog: DataFrame, key: str, value: str) -> DataFrame:
@@ -19,40 +20,62 @@ def latest_by_key(changelog: DataFrame, key: str, value: str) -> DataFrame:
             .select(key, F.col("__l.v").alias(value), F.col("__l.t").alias("updated_at")))
 
 
-def version_history(changelog: DataFrame, key: str, value: str) -> DataFrame:
+def with_neighbours(changelog: DataFrame, key: str, value: Column, step: Column) -> DataFrame:
+    """Each record with the sum of `step` over its key's records up to it (`__place`), the
+    `value` of the key's record before it (`__before.v`, `__before` null for the first) and the
+    time of the next (`__next`).
+
+    An hour of a key is scanned at a time and takes from a small table of hours what lies
+    before and after it, so one key's records are dealt out over many tasks."""
+    rows = changelog.withColumn("__hour", utc_hour("ts")).withColumn("__v", F.struct(value.alias("v"))).withColumn("__step", step)
+    hour = Window.partitionBy(key, "__hour").orderBy("ts", "partition", "offset")
+    hours = rows.groupBy(F.col(key).alias("__key"), F.col("__hour").alias("__from")).agg(
+        F.sum("__step").alias("__steps"), F.min("ts").alias("__start"), F.max_by("__v", log_position()).alias("__last"))
+    order = Window.partitionBy("__key").orderBy("__from")
+    around = hours.select("__key", "__from", F.sum("__steps").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("__earlier"),
+                          F.lag("__last").over(order).alias("__carried"), F.lead("__start").over(order).alias("__later"))
+    scanned = (rows.withColumn("__inner", F.sum("__step").over(hour.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("__lag", F.lag("__v").over(hour)).withColumn("__lead", F.lead("ts").over(hour)))
+    joined = scanned.join(around, F.col(key).eqNullSafe(F.col("__key")) & (F.col("__hour") == F.col("__from")))
+    return joined.select(*changelog.columns, (F.col("__inner") + F.coalesce("__earlier", F.lit(0))).alias("__place"),
+                         F.coalesce("__lag", "__carried").alias("__before"), F.coalesce("__lead", "__later").alias("__next"))
+
+
+def version_history(changelog: DataFrame, key: str, value: str, first: Column | None = None) -> DataFrame:
     """One row per changelog record with its version number per key and its
-    validity interval [valid_from, valid_to); a delete is a version too."""
-    w = Window.partitionBy(key).orderBy("ts", "partition", "offset")
-    return (changelog
-            .withColumn("version", F.row_number().over(w).cast("int"))
-            .withColumn("valid_to", F.lead("ts").over(w))
-            .withColumn("deleted", F.col(value).isNull())
-            .withColumnRenamed("ts", "valid_from"))
-
-
-def merge_history(history: DataFrame, new_records: DataFrame, key: str, value: str) -> DataFrame:
-    """Append newer changelog records to a version history: new versions are
-    numbered after the key's last one, and the key's open version is closed at the
-    first new record's time. Keys not in the batch keep their rows unchanged."""
-    fresh = version_history(new_records, key, value)
-    last = history.groupBy(key).agg(F.max("version").alias("__last"))
-    first_new = fresh.filter(F.col("version") == 1).select(key, F.col("valid_from").alias("__close"))
-    renumbered = (fresh.join(last, key, "left")
-                  .withColumn("version", (F.coalesce("__last", F.lit(0)) + F.col("version")).cast("int"))
-                  .drop("__last"))
-    closed = (history.join(first_new, key, "left")
-              .withColumn("valid_to", F.when(F.col("valid_to").isNull(), F.col("__close")).otherwise(F.col("valid_to")))
-              .drop("__close"))
-    return closed.unionByName(renumbered.select(*closed.columns))
+    validity interval [valid_from, valid_to); a delete is a version too. `first` is the
+    number of a key's first record, where that isn't 1, and null for the others."""
+    step = F.lit(1) if first is None else F.coalesce(first, F.lit(1))
+    return (with_neighbours(changelog, key, F.lit(None), step)
+            .withColumn("version", F.col("__place").cast("int")).withColumnRenamed("__next", "valid_to")
+            .withColumn("deleted", F.col(value).isNull()).withColumnRenamed("ts", "valid_from").drop("__place", "__before"))
+
+
+def merge_history(spark: SparkSession, table: str, new_records: DataFrame, key: str, value: str, batch: int) -> None:
+    """Add newer changelog records to the version history kept in `table`: new versions are
+    numbered after the key's last one, whose validity ends where the first of them begins.
+
+    Versions that have ended never change, so a batch writes only the new ones, those it ends
+    and each key's open version. Records must come later than those in the table. Adding the
+    latest batch again replaces it."""
+    log = new_records.select(key, value, "partition", "offset", "ts", F.lit(None).cast("int").alias("__first"))
+    before = previous_version(spark, table, batch)
+    if before:
+        still_open = spark.read.parquet(before).where("valid_to is null")
+        log = log.unionByName(still_open.select(key, value, "partition", "offset", F.col("valid_from").alias("ts"),
+                                                F.col("version").alias("__first")))
+    write_batch(version_history(log, key, value, F.col("__first")).drop("__first"), table, batch)
+
+
+def read_history(spark: SparkSession, table: str) -> DataFrame:
+    """All versions in a kept history: those that ended in any batch and the last batch's open ones."""
+    latest = committed_batches(spark, table)[-1]
+    return read_batches(spark, table).where((F.col("batch_id") == latest) | F.col("valid_to").isNotNull()).drop("batch_id")
 
 
 def value_changes(changelog: DataFrame, key: str, field: str, value: str) -> DataFrame:
     """Records whose `field` (null for a delete) differs from the key's previous
     record; a key's first record counts only if its field is not null."""
-    w = Window.partitionBy(key).orderBy("ts", "partition", "offset")
-    cur = F.col(value).getField(field)
-    return (changelog.withColumn("__to", cur)
-            .withColumn("__from", F.lag("__to").over(w))
-            .withColumn("__first", F.row_number().over(w) == 1)
-            .filter(F.when(F.col("__first"), F.col("__to").isNotNull())
-                    .otherwise(~F.col("__to").eqNullSafe(F.col("__from")))))
+    to = F.col(value).getField(field)
+    return (with_neighbours(changelog, key, to, F.lit(1)).withColumn("__to", to).withColumn("__from", F.col("__before.v"))
+            .filter(~F.col("__to").eqNullSafe(F.col("__from"))).drop("__place", "__before", "__next"))

@@ -8,6 +8,9 @@ external stands for money entering or leaving the bank. Sums are exact decimals.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,9 +202,16 @@ def overdrafts(statement: DataFrame) -> DataFrame:
                                       F.count(F.lit(1)).alias("negative_legs"))
 
 
-def lookup_balances(balances: DataFrame, requested: DataFrame) -> DataFrame:
+def lookup_balances(balances: DataFrame, requested: DataFrame, few: int = 100) -> DataFrame:
     """Balance of each requested account text; `found` is false when the ledger
-    has no row for it."""
+    has no row for it.
+
+    Up to `few` accounts are named in a filter, which reaches the files of a kept balance
+    table and skips the pages without them. More are joined."""
+    named = [r.account for r in requested.select("account").distinct().limit(few + 1).collect()]
+    if len(named) <= few:
+        # Single comparisons, as Parquet reads the whole range that a longer IN list spans.
+        balances = balances.filter(reduce(or_, [F.col("account") == a for a in named if a is not None], F.lit(False)))
     b = balances.select("account", F.col("balance").alias("__bal"), F.lit(True).alias("__hit"))
     return (requested.select("account").distinct().join(b, "account", "left")
             .select("account", F.coalesce("__hit", F.lit(False)).alias("found"), to_double("__bal").alias("balance")))

@@ -9,7 +9,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystream.functions.columns import utc_day
@@ -45,28 +45,33 @@ def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
     return kept[kept > 0]
 
 
-def heavy_hitters(df: DataFrame, item: str, support: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Items holding at least `support` of all rows, with estimated counts.
+def heavy_hitters(df: DataFrame, item: str, support: float = 0.01, counters: int = 2000, parts: int = 64) -> DataFrame:
+    """Items holding at least `support` of all rows, with estimated counts, in one pass.
 
     Each task folds its rows into a Misra-Gries summary of `counters` counters, so
     memory stays bounded whatever the number of distinct items; summaries are
     merged by summing (undercount at most N / (counters + 1) overall). An item is
     reported when its estimate reaches support * N minus that error, which finds
     every item above the support and none below half of it when
-    counters >= 2 / support."""
-    schema = f"{item} {df.schema[item].dataType.simpleString()}, __c long"
+    counters >= 2 / support.
+
+    Summaries are merged in `parts` parts. Each task tells every part how many rows it
+    read, so that each knows N without a second pass."""
+    schema = f"{item} {df.schema[item].dataType.simpleString()}, __c long, __rows long, __part int"
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
+        acc, rows = pd.Series(dtype="int64"), 0
         for b in batches:
             vc = b[item].value_counts(dropna=False)
             acc = _misra_gries(acc.add(vc, fill_value=0).astype("int64"), counters)
-        yield pd.DataFrame({item: acc.index.values, "__c": acc.values.astype("int64")})
-
-    total = df.agg(F.count(F.lit(1)).alias("__n"))
-    merged = df.select(item).mapInPandas(summarize, schema).groupBy(item).agg(F.sum("__c").alias("__c"))
+            rows += len(b)
+        yield pd.DataFrame({item: acc.index.values, "__c": acc.values.astype("int64"), "__rows": 0, "__part": None})
+        yield pd.DataFrame({item: None, "__c": 0, "__rows": rows, "__part": range(parts)})
+
+    part = F.coalesce("__part", F.pmod(F.xxhash64(item), F.lit(parts)).cast("int"))
+    merged = (df.select(item).mapInPandas(summarize, schema).groupBy(part.alias("__part"), item)
+              .agg(F.sum("__c").alias("__c"), F.sum("__rows").alias("__rows"))
+              .withColumn("__n", F.sum("__rows").over(Window.partitionBy("__part"))))
     err = F.col("__n") / F.lit(counters + 1)
-    # `total` is one row (a global aggregate), so broadcasting it is bounded.
-    return (merged.withColumn("__j", F.lit(1)).join(F.broadcast(total.withColumn("__j", F.lit(1))), "__j")
-            .filter(F.col("__c") >= F.lit(support) * F.col("__n") - err)
+    return (merged.filter((F.col("__c") > 0) & (F.col("__c") >= F.lit(support) * F.col("__n") - err))
             .select(item, (F.col("__c") + err / 2).cast("double").alias("plays")))

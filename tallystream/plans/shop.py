@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystream.operators import changelog, enrich
 from tallystream.operators.ledger import duplicate_requests
+from tallystream.session import run_folder
 from tallystream.sources.tables import records
 
 MIDPOINT = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
@@ -66,10 +67,12 @@ def order_resend_report(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_requests(_orders(spark, folder), "order_id", ["customer_id", "product_id", "quantity"])
 
 
-def customer_name_history(spark: SparkSession, folder: str, cutoff: dt.datetime = MIDPOINT) -> DataFrame:
-    """Versioned customer history, built from the changelog up to `cutoff` and then
-    merged with the later records, as a history table is maintained."""
+def customer_name_history(spark: SparkSession, folder: str, cutoff: dt.datetime = MIDPOINT, table: str | None = None) -> DataFrame:
+    """Versioned customer history: a kept table of the changelog's records before `cutoff`,
+    which the later ones are then merged into."""
     log = records(spark, folder, "shop_customers")
-    before = changelog.version_history(log.filter(F.col("ts") < F.lit(cutoff)), "customer_id", "customer")
-    merged = changelog.merge_history(before, log.filter(F.col("ts") >= F.lit(cutoff)), "customer_id", "customer")
-    return merged.select("customer_id", "version", F.col("customer.name").alias("name"), "deleted", "valid_from", "valid_to")
+    table = table or run_folder(spark, "customer-history")
+    changelog.merge_history(spark, table, log.filter(F.col("ts") < F.lit(cutoff)), "customer_id", "customer", 0)
+    changelog.merge_history(spark, table, log.filter(F.col("ts") >= F.lit(cutoff)), "customer_id", "customer", 1)
+    return changelog.read_history(spark, table).select(
+        "customer_id", "version", F.col("customer.name").alias("name"), "deleted", "valid_from", "valid_to")

@@ -81,13 +81,14 @@ def summed(spark: SparkSession, parts: list[str], schema: str) -> DataFrame:
 def add_changes(changes: DataFrame, table: str, version: str, parts: list[str], schema: str) -> list[str]:
     """Add changes per key to a summed table; returns its new parts. Only the changes are
     written, but for every CHANGES-th time, when the whole table is. Writing a version again
-    replaces it."""
+    replaces it. Files are sorted by key, so that a search for a few keys reads a page of each."""
     spark = changes.sparkSession
-    changes.write.mode("overwrite").parquet(f"{table}/changes/{version}")
+    key = changes.columns[0]
+    changes.sortWithinPartitions(key).write.mode("overwrite").parquet(f"{table}/changes/{version}")
     parts = [*parts, f"{table}/changes/{version}"]
     if len(parts) <= CHANGES:
         return parts
-    summed(spark, parts, schema).write.mode("overwrite").parquet(f"{table}/whole/{version}")
+    summed(spark, parts, schema).sortWithinPartitions(key).write.mode("overwrite").parquet(f"{table}/whole/{version}")
     return [f"{table}/whole/{version}"]
 
 

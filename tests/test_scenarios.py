@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tallystream.operators import changelog, charts, enrich, ledger, views
 from tallystream.operators.asof import asof_join
 from tallystream.operators.routing import route_amounts
@@ -117,12 +119,25 @@ def test_changelog_delete_then_value(spark):
     hist = [(r["customer_id"], r["version"], r["deleted"], r["valid_to"]) for r in
             changelog.version_history(log, "customer_id", "customer").orderBy("customer_id", "version").collect()]
     assert [h[:3] for h in hist] == [("1", 1, False), ("1", 2, True), ("2", 1, False), ("2", 2, True), ("2", 3, False)]
-    merged = changelog.merge_history(changelog.version_history(log.filter("offset < 3"), "customer_id", "customer"),
-                                     log.filter("offset >= 3"), "customer_id", "customer")
-    full = changelog.version_history(log, "customer_id", "customer").select(*merged.columns)
-    def key(r):
-        return (r["customer_id"], r["version"])
-    assert sorted(merged.collect(), key=key) == sorted(full.collect(), key=key)
+
+
+def test_kept_history_equals_one_made_at_once(spark, scratch):
+    # One busy customer with records over many hours, one that later batches leave alone, and one without an id.
+    rows = [("1", None if i % 4 == 3 else ("1", f"n{i // 2}"), i % 2, i, at(i * 25)) for i in range(24)]
+    rows += [("2", ("2", "b"), 0, 90, at(100)), (None, (None, "c"), 0, 91, at(0)), (None, (None, "d"), 0, 92, at(30_000))]
+    log = spark.createDataFrame(rows, SCHEMAS["shop_customers"])
+    full = changelog.version_history(log, "customer_id", "customer")
+    ordered = sorted((r for r in rows if r[0] == "1"), key=lambda r: (r[4], r[2], r[3]))
+    got = full.where("customer_id = '1'").orderBy("version").collect()
+    assert [(r.version, r.offset, r.deleted) for r in got] == [(n + 1, r[3], r[1] is None) for n, r in enumerate(ordered)]
+    assert [r.valid_to for r in got] == [*[r.valid_from for r in got[1:]], None]
+    steps = [at(-1), at(150), at(151), at(500), at(10**6)]
+    for batch, (after, until) in enumerate(zip(steps, steps[1:])):
+        for _ in range(1 + batch % 2):  # a repeated batch changes nothing
+            changelog.merge_history(spark, f"{scratch}/history", log.where((F.col("ts") > after) & (F.col("ts") <= until)),
+                                    "customer_id", "customer", batch)
+    kept = changelog.read_history(spark, f"{scratch}/history")
+    assert sorted(kept.select(*full.columns).collect(), key=str) == sorted(full.collect(), key=str)
 
 
 def test_legs_self_transfer_and_resend(spark):

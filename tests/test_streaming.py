@@ -4,12 +4,14 @@ is split into micro-batches, and safe to restart."""
 import pytest
 from pyspark.sql import functions as F
 
+from tallystream.operators.ledger import lookup_balances
 from tallystream.plans import bank, logs, music, shop, views
 from tallystream.session import run_folder
 from tallystream.sources.tables import SCHEMAS, read_table
 from tallystream.streaming import ledger as sledger
 from tallystream.streaming import logs as slogs
 from tallystream.streaming import tables as stables
+from tallystream.streaming.store import add_changes, summed
 
 from helpers import assert_rows_match, rows_of_spark
 
@@ -46,6 +48,23 @@ def test_ledger_stream_equals_batch_across_batches_and_restarts(spark, odd, scra
     assert found == {want[0][0]: pytest.approx(want[0][1]), "nosuch": None}
 
 
+def test_a_lookup_reads_only_pages_that_may_hold_the_accounts(spark, scratch):
+    schema, accounts = sledger.BALANCE, 400_000
+    balances = spark.range(accounts).select(F.format_string("a%07d", "id").alias("account"), F.col("id").cast("decimal(38,18)").alias("balance"))
+    parts = add_changes(balances.repartition(4, "account"), f"{scratch}/balances", "1", [], schema)
+    asked = spark.createDataFrame([("a0000007",), ("a0399999",), ("a02",), (None,)], "account string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = lookup_balances(summed(spark, parts, schema), asked)
+        assert {r.account: r.balance for r in found.collect()} == {"a0000007": 7, "a0399999": 399_999, "a02": None, None: None}
+        leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+        scans = [leaves.apply(i) for i in range(leaves.size()) if "FileScan parquet" in leaves.apply(i).toString()]
+        assert sum(s.metrics().apply("numOutputRows").value() for s in scans) < accounts
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_relay_copies_each_record_once(spark, odd, scratch):
     src, work = f"{scratch}/src", run_folder(spark, "t-relay")
     append_half(spark, odd, src, "raw_records", 0)
