@@ -18,6 +18,7 @@ from tallystream.streaming import ledger as sledger
 from tallystream.streaming import logs as slogs
 from tallystream.streaming import settlement as ssettlement
 from tallystream.streaming import tables as stables
+from tallystream.streaming import visits
 
 
 def ledger_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -140,3 +141,10 @@ def region_audience_job(spark: SparkSession, folder: str, work: str | None = Non
     work = work or run_folder(spark, "audience")
     audience.run_region_audience(spark, folder, work)
     return audience.read_region_audience(spark, work)
+
+
+def view_sessions_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Group the stream of page views into visits; returns one row per visit."""
+    work = work or run_folder(spark, "visits")
+    visits.run_view_sessions(spark, folder, work)
+    return visits.read_view_sessions(spark, work)

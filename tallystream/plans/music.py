@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.operators import changelog, charts
+from tallystream.operators import changelog, charts, royalties
 from tallystream.operators.sketches import daily_quantiles, heavy_hitters
+from tallystream.session import run_folder
 from tallystream.sources.tables import distinct_records, read_table, records
 
 
@@ -97,3 +98,15 @@ def song_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each version of every song with its validity and the plays counted under it."""
     plays = records(spark, folder, "plays", F.col("duration") >= 30_000)
     return charts.song_versions(plays, records(spark, folder, "songs"))
+
+
+def artist_royalties_job(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Divide each month's royalty pool among artists by their plays. The table is written and
+    then checked: if a month's amounts do not add up to the pool, the job fails."""
+    path = f"{work or run_folder(spark, 'royalties')}/royalties"
+    royalties.artist_royalties(_with_song(spark, folder)).write.mode("overwrite").parquet(path)
+    paid = spark.read.parquet(path)
+    wrong = royalties.unbalanced_months(paid).first()
+    if wrong:
+        raise RuntimeError(f"royalties of {wrong.month} add up to {wrong.paid}")
+    return paid
