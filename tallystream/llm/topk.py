@@ -6,16 +6,20 @@ parent's routing vector. An extra coordinate gives all vectors of a page the sam
 the nearest vectors are then those with the largest inner products. Queries go through a
 page in blocks, each query from its most promising node to the next, until no node can hold
 a better vector. Stored distances rule out nodes and vectors, by the triangle inequality,
-before their own distance is computed."""
+before their own distance is computed.
+
+Each query first goes through one page near it. What it finds there is a score that its best
+vectors reach at least, so most other pages are ruled out by their first node."""
 
 from __future__ import annotations
 
 import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream.llm.common import map_values, read_corpus, saved
@@ -173,27 +177,32 @@ def search_top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFra
     query does not find its own id. Of queries that repeat an id, the one with the largest
     vector counts; candidates that repeat an id count each. A query with fewer than `k`
     candidates returns them all. Returns `query_id`, `rank`, `vec_id`, `score`."""
-    pages = saved(_pages(vectors))
+    trees, near = _pages(vectors)
+    pages = saved(trees)
     groups = max(1, -(-pages.count() // PAGES_AT_ONCE))
-    queries = saved(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")))
+    queries = saved(near(queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))))
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    least = saved(_least_scores(queries, pages, k))
 
     def block_of(table: pa.Table) -> pa.Table:
-        ids = table["vec_id"].to_numpy()
-        return pa.table({"block": table["block"][:1], "queries": pa.array([pickle.dumps((ids, _matrix(table["vector"])))])})
+        block = table["vec_id"].to_numpy(), _matrix(table["vector"]), table["least"].to_numpy()
+        return pa.table({"block": table["block"][:1], "queries": pa.array([pickle.dumps(block)])})
 
-    blocked = (queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).groupBy("block")
+    blocked = (queries.join(least, "vec_id", "left").select("vec_id", "vector", F.coalesce("least", F.lit(NOTHING)).alias("least"))
+               .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).groupBy("block")
                .applyInArrow(block_of, "block long, queries binary"))
     asked = blocked.select("block", "queries", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("turn"))
     trees = pages.select(F.pmod(F.xxhash64("page"), F.lit(groups)).cast("int").alias("turn"), "tree")
 
     def search(table: pa.Table) -> pa.Table:
-        own, matrix = pickle.loads(table["queries"][0].as_py())
-        scores = np.full((len(own), k), NOTHING)
+        own, matrix, least = pickle.loads(table["queries"][0].as_py())
+        # Just below the score that is reached at least, so that vectors with that score are found.
+        below = np.where(least == NOTHING, NOTHING, least - 1)
+        scores = np.repeat(below[:, None], k, 1)
         ids = np.full((len(own), k), np.iinfo(np.int64).max)
         for tree in table["tree"]:
             MTree.from_bytes(tree.as_py()).search(own, matrix, scores, ids)
-        found = scores > NOTHING
+        found = scores > below[:, None]
         return pa.table({"query_id": np.repeat(own, found.sum(1)), "vec_id": ids[found], "score": scores[found]})
 
     found = (asked.join(trees, "turn").repartition(blocks * groups, "block", "turn").groupBy("block", "turn")
@@ -203,8 +212,30 @@ def search_top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFra
         "query_id", "rank", "vec_id", "score")
 
 
-def _pages(vectors: DataFrame) -> DataFrame:
-    """The vectors as M-trees of about PAGE each: `page` and `tree`.
+def _least_scores(queries: DataFrame, pages: DataFrame, k: int) -> DataFrame:
+    """Per query, the score of the k-th best vector in its `page`: `vec_id` and `least`. Queries
+    whose page holds fewer are left out."""
+
+    def block_of(table: pa.Table) -> pa.Table:
+        block = table["vec_id"].to_numpy(), _matrix(table["vector"])
+        return pa.table({"page": table["page"][:1], "queries": pa.array([pickle.dumps(block)])})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, tree in zip(batch.column("queries"), batch.column("tree")):
+                own, matrix = pickle.loads(block.as_py())
+                scores, ids = np.full((len(own), k), NOTHING), np.full((len(own), k), np.iinfo(np.int64).max)
+                MTree.from_bytes(tree.as_py()).search(own, matrix, scores, ids)
+                full = scores[:, -1] > NOTHING
+                yield pa.record_batch({"vec_id": own[full], "least": scores[full, -1]})
+
+    return (queries.groupBy("page", "part").applyInArrow(block_of, "page long, queries binary")
+            .join(pages, "page").select("queries", "tree").mapInArrow(search, "vec_id long, least long"))
+
+
+def _pages(vectors: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The vectors as M-trees of about PAGE each: `page` and `tree`. Also a function that gives
+    queries a `page` near them, and a `part` that splits a page's queries into blocks.
 
     The pivots are a sample; every vector is in the page of its nearest one. Hashes split
     pivots with more vectors than a page holds."""
@@ -217,11 +248,15 @@ def _pages(vectors: DataFrame) -> DataFrame:
     def nearest(vector: list[int]) -> int:
         v = np.zeros(width)
         v[:min(width, len(vector))] = vector[:width]
-        return int(((centers - v) ** 2).sum(1).argmin())
+        return int(((centers - v) ** 2).sum(1).argmin()) if len(centers) else 0
+
+    def parts_of(rows: DataFrame, size: int) -> Column:
+        """In how many parts of about `size` rows each pivot's rows are split."""
+        sizes = {r.pivot: r["count"] for r in rows.groupBy("pivot").count().collect()}
+        return F.element_at(F.array(*[F.lit(-(-sizes.get(i, 1) // size)) for i in range(max(1, len(pivots)))]), F.col("pivot") + 1)
 
     placed = saved(vectors.withColumn("pivot", map_values(nearest, "int")("vector")))
-    sizes = {r.pivot: r["count"] for r in placed.groupBy("pivot").count().collect()}
-    parts = F.element_at(F.array(*[F.lit(-(-sizes.get(i, 1) // PAGE)) for i in range(max(1, len(pivots)))]), F.col("pivot") + 1)
+    parts = parts_of(placed, PAGE)
 
     def build(table: pa.Table) -> pa.Table:
         matrix = _matrix(table["vector"])
@@ -231,8 +266,16 @@ def _pages(vectors: DataFrame) -> DataFrame:
         return pa.table({"page": table["page"][:1], "tree": pa.array([tree.to_bytes()])})
 
     page = F.col("pivot").cast("long") * (1 << 32) + F.pmod(F.xxhash64("vec_id", "vector"), parts)
+
+    def near(queries: DataFrame) -> DataFrame:
+        queries = saved(queries.withColumn("pivot", map_values(nearest, "int")("vector")))
+        # With fewer blocks than pages, a pivot's queries go to as many of its pages.
+        blocks = parts_of(queries, QUERY_BLOCK)
+        part = F.pmod(F.xxhash64("vec_id"), blocks)
+        return queries.select("vec_id", "vector", (F.col("pivot").cast("long") * (1 << 32) + F.pmod(part, parts)).alias("page"), part.alias("part"))
+
     return placed.withColumn("page", page).select("page", "vec_id", "vector").groupBy("page").applyInArrow(
-        build, "page long, tree binary")
+        build, "page long, tree binary"), near
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,7 @@ DICTIONARY_MAGIC = 0x184D2A5D
 FRAME_MAGIC = 0xFD2FB528
 DICTIONARY_BYTES = 64 * 1024
 SAMPLE_PAGES = 500  # that the dictionary is trained on
+SAMPLE_BYTES = 64 * 1024  # of each of them
 SMALL_PAYLOAD = 100  # bytes below which a payload is stored each time
 CHUNK = 64 * 1024
 DATE = "1970-01-01T00:00:00Z"  # pages carry no date
@@ -39,6 +40,11 @@ RECORDS = StructType([StructField("page_id", LongType()), StructField("payload_b
                       StructField("refers_to", LongType()), StructField("url", StringType())])
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path and the place in it. Spark's names for S3 are known too."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
+
+
 def _urn(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
@@ -134,11 +140,12 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
               .agg(F.min("page_id").alias("stored"), F.count("*").alias("copies")).where("copies > 1"))
     rows = join_by_digest(pages, stored.drop("copies"), "digest").withColumn(
         "original", F.when(~F.col("page_id").eqNullSafe(F.col("stored")), F.col("stored")))
-    words = train_dictionary([bytes(r.payload) for r in pages.limit(SAMPLE_PAGES).select("payload").collect() if r.payload])
+    samples = pages.limit(SAMPLE_PAGES).select(F.substring("payload", 1, SAMPLE_BYTES).alias("start")).collect()
+    words = train_dictionary([bytes(r.start) for r in samples if r.start])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, records = f"{folder}/pages-{uuid.uuid4().hex}.warc.zst", 0
-        system, place = fs.FileSystem.from_uri(path)
+        system, place = file_system(path)
         system.create_dir(place.rpartition("/")[0])
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(words) if words else None)
         with system.open_output_stream(place) as out:
@@ -161,7 +168,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                system, place = fs.FileSystem.from_uri(path)
+                system, place = file_system(path)
                 with system.open_input_stream(place) as stream:
                     rows = []
                     for headers, size, _ in map(read_record, read_frames(stream)):
