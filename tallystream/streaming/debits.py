@@ -1,86 +1,54 @@
-"""Ordered debit checks on the transfer stream, with each sender's balance as keyed state."""
+"""Ordered debit checks on the transfer stream, with a kept balance for each sender."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tallystream.functions.columns import MONEY, is_external, money
-from tallystream.operators.settlement import fold_debits
+from tallystream.operators.settlement import ordered_debits
+from tallystream.session import path_exists
 from tallystream.sources.tables import stream_table
-from tallystream.streaming.store import read_batches, run_to_completion, write_batch
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tallystream.streaming.positions import new_records, remember
+from tallystream.streaming.store import (add_changes, read_batches, read_note, run_to_completion, stage_batch, summed,
+                                         write_batch, write_note)
 
 CHECKED = "tx_id string, partition int, offset long, from_account string, accepted boolean, balance_after decimal(38,18)"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-EXTERNAL_SHARES = 64  # an external sender has no balance, so its debits are checked in so many places
-
-
-class DebitCheck(StatefulProcessor):
-    """Accepts a sender's debits while its balance covers them.
-
-    Beside the balance it keeps the last offset of each log partition that the sender writes
-    to: what comes again is a copy."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.balance = handle.getValueState("balance", "balance decimal(38,18)")
-        self.offsets = handle.getMapState("offsets", "partition int", "offset long")
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        self.balance.update((initialState["balance"].iloc[0],))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        debits = pd.concat(rows).drop_duplicates(["partition", "offset"]).sort_values(["ts", "partition", "offset"])
-        last = {partition: offset for (partition,), (offset,) in self.offsets.iterator()}
-        debits = debits[debits["offset"] > debits["partition"].map(last).fillna(-1)]
-        if debits.empty:
-            return
-        start = self.balance.get()[0] if self.balance.exists() else debits["zero"].iloc[0]
-        accepted, _, after = fold_debits(start, debits["amount"], debits["external"].iloc[0])
-        self.balance.update((after[-1],))
-        for partition, offset in debits.groupby("partition")["offset"].max().items():
-            self.offsets.updateValue((int(partition),), (int(offset),))
-        yield debits[["tx_id", "partition", "offset", "from_account"]].assign(accepted=accepted, balance_after=after)
-
-    def close(self) -> None:
-        pass
+BALANCE = "account string, balance decimal(38,18)"
 
 
 def run_debit_checks(spark: SparkSession, source: str, work: str, opening: DataFrame, max_files: int = 64) -> None:
     """Check the debits that have arrived, in log order for each sender, and stop; the next
     run with the same `work` goes on from the balances it left. Credits do not count.
 
-    Files must come in log order: a debit that arrives after a later one of its log partition
-    counts as a copy. `opening` (account, balance) is read in the first run. A task holds one
-    sender's debits of a micro-batch at a time, so `max_files` bounds its memory."""
-    external = F.coalesce(is_external("from_account"), F.lit(False))
-    debits = stream_table(spark, source, "transfers", max_files).where(
-        F.col("from_account").isNotNull() & money("amount").isNotNull()).select(
-        "tx_id", "partition", "offset", "ts", "from_account", money("amount").alias("amount"), external.alias("external"),
-        F.lit(0).cast(MONEY).alias("zero"), F.when(external, F.pmod("offset", F.lit(EXTERNAL_SHARES))).otherwise(0).alias("share"))
-    starts = opening.where(~F.coalesce(is_external("account"), F.lit(False))).select(
-        F.col("account").alias("from_account"), F.lit(0).cast("long").alias("share"), F.col("balance").cast(MONEY).alias("balance"))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        checked = debits.groupBy("from_account", "share").transformWithStateInPandas(
-            DebitCheck(), outputStructType=CHECKED, outputMode="Append", timeMode="None",
-            initialState=starts.groupBy("from_account", "share"))
-        run_to_completion(lambda: checked.writeStream.outputMode("append")
-                          .foreachBatch(lambda df, batch: write_batch(df, f"{work}/debits", batch))
-                          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    A micro-batch's debits are folded together, however many senders they have, on top of the
+    balances that the batch before left. A copy of an earlier record is not checked again,
+    however late it comes. `opening` (account, balance) is read in the first run. The note on a
+    batch is written last, so a batch that was stopped midway is simply checked again."""
+    if not path_exists(spark, f"{work}/opening/_SUCCESS"):
+        kept = opening.where(~F.coalesce(is_external("account"), F.lit(False)))
+        kept.select("account", F.col("balance").cast(MONEY).alias("balance")).write.mode("overwrite").parquet(f"{work}/opening")
+    debits = stream_table(spark, source, "transfers", max_files).select(
+        "tx_id", "partition", "offset", "ts", "from_account", money("amount").alias("amount")).where(
+        F.col("from_account").isNotNull() & F.col("amount").isNotNull())
+
+    def sink(df: DataFrame, batch: int) -> None:
+        arrived = stage_batch(spark, df, f"{work}/input", batch)
+        parts = read_note(spark, f"{work}/notes", batch - 1, [f"{work}/opening"])
+        new = new_records(arrived, f"{work}/positions", batch)
+        checked = ordered_debits(new, summed(spark, parts, BALANCE))
+        write_batch(checked.select("tx_id", "partition", "offset", "from_account", "accepted", "balance_after", "amount"),
+                    f"{work}/debits", batch)
+        paid = spark.read.parquet(f"{work}/debits/batch={batch}").where(F.col("accepted") & ~is_external("from_account"))
+        changes = paid.groupBy(F.col("from_account").alias("account")).agg((-F.sum("amount")).cast(MONEY).alias("balance"))
+        parts = add_changes(changes, f"{work}/balances", f"batch={batch}", parts, BALANCE)
+        remember(arrived, f"{work}/positions", batch)
+        write_note(spark, f"{work}/notes", batch, parts)
+
+    run_to_completion(lambda: debits.writeStream.foreachBatch(sink)
+                      .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
 
 
 def read_debit_checks(spark: SparkSession, work: str) -> DataFrame:
     """Every debit with its decision and the balance after it."""
-    return read_batches(spark, f"{work}/debits", f"{CHECKED}, batch_id long").drop("batch_id")
+    return read_batches(spark, f"{work}/debits", f"{CHECKED}, amount decimal(38,18), batch_id long").drop("amount", "batch_id")

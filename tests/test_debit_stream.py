@@ -28,3 +28,17 @@ def test_decisions_equal_those_over_the_whole_log(spark, scratch):
     want = settlement.authorize_debits(spark.createDataFrame(rows, SCHEMAS["transfers"]), opening).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
     assert {r.accepted for r in got} == {True, False}
+
+
+def test_a_debit_that_arrives_late_is_checked_once(spark, scratch):
+    def debit(offset, amount):
+        at = START + dt.timedelta(seconds=offset)
+        return (f"t{offset}", "a", "x", amount, at, "CREATED", 0, 0, offset, at)
+
+    opening = opening_balances(spark.createDataFrame([("a", START, 10.0, "x")], SCHEMAS["accounts"]))
+    work, log = run_folder(spark, "t-debits"), f"{scratch}/transfers.parquet"
+    for part in ([debit(0, 4.0), debit(2, 3.0)], [debit(1, 2.0)], [debit(1, 2.0), debit(2, 3.0), debit(3, 2.0)]):
+        spark.createDataFrame(part, SCHEMAS["transfers"]).coalesce(1).write.mode("append").parquet(log)
+        debits.run_debit_checks(spark, scratch, work, opening)
+    found = {r.offset: (r.accepted, float(r.balance_after)) for r in debits.read_debit_checks(spark, work).collect()}
+    assert found == {0: (True, 6.0), 2: (True, 3.0), 1: (True, 1.0), 3: (False, 1.0)}
