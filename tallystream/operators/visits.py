@@ -1,13 +1,13 @@
 """Visits: a user's page views with no pause longer than a gap between them.
 
-Visits are kept in pieces, one row per visit and page: when the visit starts and ends, the
-page's first and last view in it, and its number of views. A single view is such a piece as
-well, so `join_pieces` both finds visits among views and joins the visits of earlier views
-with those of later ones, in any order.
-
-One user may have a large share of all views. Pieces are therefore joined within each hour
-first; only what is left of an hour, at most a few spans, is then compared over a user's
-whole history.
+Visits are kept in pieces, one row per visit and page: the page's first and last view in the
+visit, and its number of views. A single view is such a piece as well, so `join_pieces` both
+finds visits among views and joins the visits of earlier views with those of later ones, in
+any order.
+
+Time is cut into slots as long as the gap. What a user views within one slot belongs to one
+visit, so a visit is known by its user and the slot it starts in. Only a row per slot, not per
+view, is compared over a user's whole history, as one user may have a large share of all views.
 """
 
 from __future__ import annotations
@@ -17,47 +17,42 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystream.functions.columns import utc_hour
+from tallystream.functions.columns import slot_start
 
 GAP = dt.timedelta(minutes=30)
 PLACE = "struct<ts:timestamp,partition:int,offset:long>"
-PIECES = f"user_id string, start timestamp, end timestamp, page string, first {PLACE}, last {PLACE}, views long"
+# `start` is any time in the slot that the visit starts in.
+PIECES = f"user_id string, start timestamp, page string, first {PLACE}, last {PLACE}, views long"
 
 
 def view_pieces(views: DataFrame) -> DataFrame:
-    """Each view as a visit of its own. Views without a user belong to no visit."""
+    """Each view as a visit of its own. Views without a user or a time belong to no visit."""
     place = F.struct("ts", "partition", "offset")
-    return views.where("user_id is not null").select(
-        "user_id", F.col("ts").alias("start"), F.col("ts").alias("end"), "page",
-        place.alias("first"), place.alias("last"), F.lit(1).cast("long").alias("views"))
+    return views.where("user_id is not null and ts is not null").select(
+        "user_id", F.col("ts").alias("start"), "page", place.alias("first"), place.alias("last"), F.lit(1).cast("long").alias("views"))
 
 
-def _joined_start(spans: DataFrame, keys: list[str], gap: dt.timedelta) -> DataFrame:
-    """Adds `joined`: the start of the visit that a span belongs to, among those of its keys. A
-    span starts a visit if all earlier ones ended more than the gap before it."""
-    in_order = Window.partitionBy(*keys).orderBy("start")
+def _continued(pieces: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """The slots whose views continue a visit from an earlier slot, `joined`."""
+    slots = pieces.groupBy("user_id", "start").agg(F.min("first.ts").alias("begin"), F.max("last.ts").alias("end"))
+    in_order = Window.partitionBy("user_id").orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = reached.isNull() | (F.col("start") > reached + F.lit(gap))
-    # The second window's frame takes in all spans that start at the same time.
-    return spans.withColumn("opens", F.when(apart, F.col("start"))).withColumn("joined", F.max("opens").over(in_order)).drop("opens")
-
-
-def _per_page(pieces: DataFrame, start: str) -> DataFrame:
-    return pieces.groupBy("user_id", F.col(start).alias("start"), "page").agg(
-        F.max("end").alias("end"), F.min("first").alias("first"), F.max("last").alias("last"), F.sum("views").alias("views"))
+    apart = reached.isNull() | (F.col("begin") > reached + F.lit(gap))
+    return (slots.withColumn("opens", F.when(apart, F.col("start")))
+            .select("user_id", "start", F.max("opens").over(in_order).alias("joined")).where("joined < start"))
 
 
 def join_pieces(pieces: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
     """Join pieces of visits that lie no more than the gap apart; one row per visit and page."""
-    hourly = _per_page(_joined_start(pieces.withColumn("hour", utc_hour("start")), ["user_id", "hour"], gap), "joined")
-    spans = _joined_start(hourly.groupBy("user_id", "start").agg(F.max("end").alias("end")), ["user_id"], gap)
-    whole = spans.select("user_id", "start", "joined", F.max("end").over(Window.partitionBy("user_id", "joined")).alias("until"))
-    joined = hourly.join(whole, ["user_id", "start"]).withColumn("end", F.col("until"))
-    return _per_page(joined, "joined").select("user_id", "start", "end", "page", "first", "last", "views")
+    pieces = pieces.withColumn("start", slot_start("start", gap))
+    return (pieces.join(_continued(pieces, gap), ["user_id", "start"], "left")
+            .groupBy("user_id", F.coalesce("joined", "start").alias("start"), "page")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("views").alias("views")))
 
 
 def sessions(joined: DataFrame) -> DataFrame:
     """One row per visit, from pieces that `join_pieces` returned."""
-    return joined.groupBy("user_id", F.col("start").alias("session_start")).agg(
-        F.max("end").alias("session_end"), F.sum("views").alias("views"), F.count("page").alias("pages"),
-        F.min_by("page", "first").alias("entry_page"), F.max_by("page", "last").alias("exit_page"))
+    return joined.groupBy("user_id", "start").agg(
+        F.min("first.ts").alias("session_start"), F.max("last.ts").alias("session_end"), F.sum("views").alias("views"),
+        F.count("page").alias("pages"), F.min_by("page", "first").alias("entry_page"),
+        F.max_by("page", "last").alias("exit_page")).drop("start")

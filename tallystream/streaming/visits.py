@@ -21,7 +21,9 @@ def run_view_sessions(spark: SparkSession, source: str, work: str, max_files: in
         spark = df.sparkSession
         parts = store.read_note(spark, f"{work}/notes", batch - 1, [])
         parts.append(f"{work}/visits/batch={batch}")
-        join_pieces(view_pieces(new_records(df, f"{work}/positions", batch))).write.mode("overwrite").parquet(parts[-1])
+        # Joining reads the views twice, so they are written once free of copies.
+        new = store.stage_batch(spark, new_records(df, f"{work}/positions", batch), f"{work}/new", batch)
+        join_pieces(view_pieces(new)).write.mode("overwrite").parquet(parts[-1])
         if len(parts) > store.CHANGES:
             whole = f"{work}/whole/batch={batch}"
             join_pieces(spark.read.schema(PIECES).parquet(*parts)).write.mode("overwrite").parquet(whole)

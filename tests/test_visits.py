@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from tallystream.operators.visits import join_pieces, sessions, view_pieces
 from tallystream.session import run_folder
 from tallystream.sources.tables import SCHEMAS
 from tallystream.streaming import store, visits
@@ -37,3 +38,20 @@ def test_late_views_join_visits(spark, scratch, monkeypatch):
         visits.run_view_sessions(spark, scratch, work)
         got = [(r[0], *[t.astimezone(dt.timezone.utc) for t in r[1:3]], *r[3:]) for r in visits.read_view_sessions(spark, work).collect()]
         assert sorted(got) == plain_visits(views)
+
+
+def test_views_without_a_time_or_a_page(spark):
+    rows = [("a", "x", 0, 0, None), ("a", None, 0, 1, START), ("b", "x", 0, 2, START), ("b", None, 0, 3, START + GAP)]
+    found = sessions(join_pieces(view_pieces(spark.createDataFrame(rows, SCHEMAS["page_views"]))))
+    assert sorted(tuple(r[i] for i in (0, 3, 4, 5, 6)) for r in found.collect()) == [("a", 1, 0, None, None), ("b", 2, 1, "x", None)]
+
+
+def test_joining_shuffles_views_twice(spark):
+    """Once by half hour and once by visit; the other shuffles have one row per half hour of a user."""
+    views = spark.createDataFrame([], SCHEMAS["page_views"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = join_pieces(view_pieces(views))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") <= 5
