running_balances: cut only busy accounts by the hour

Symptom: The account statement shuffled more than eight times the size of its log, and two fifths of that served hourly totals of accounts that rarely have two legs in an hour.
Evidence: Over 1,414,000 transfers (64 MB) it wrote 544 MB of shuffle: 316 MB to drop copies and to order the legs, the rest for hourly totals.
Fix: Only accounts with more than a quarter of an average task's legs are cut by the hour; Spark's frequent-items search finds them in two columns of the log, and hourly totals read only their transfers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 859 -> 534 s, shuffle 5.76 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.87 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 470 -> 239 MB; at 6 GB of input CPU 3947 -> 3353 s, shuffle 35.16 -> 19.72 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 5.19 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 905 -> 769 s, shuffle 5.61 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.86 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 470 -> 237 MB.

@@ -53,16 +53,31 @@ def opening_balances(accounts: DataFrame) -> DataFrame:
             .groupBy("account").agg(F.sum(money("opening_amount")).alias("balance")))
 
 
-def running_balances(legs: DataFrame, bucket: str = "hour") -> DataFrame:
+def busy_accounts(records: DataFrame) -> list[str]:
+    """The accounts with so many legs that one task should not get them all: more than a
+    quarter of what a task gets on average. Some others may be among them."""
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    named = records.select(F.explode(F.array("from_account", "to_account")).alias("account")).filter(is_kept_account("account"))
+    return named.freqItems(["account"], max(0.25 / tasks, 0.0001)).first()[0] or []
+
+
+def running_balances(legs: DataFrame, bucket: str = "hour", busy: list[str] | None = None,
+                     busy_legs: DataFrame | None = None) -> DataFrame:
     """Account statement: every leg with the balance before and after it, legs in
     the record's log order (ts, partition, offset), debit before credit.
 
     The running sum is computed per (account, hour) and the totals of earlier hours
     are added, so an account that holds a large share of all legs is still scanned
-    by many tasks."""
-    with_bucket = legs.withColumn("__b", utc_hour("ts") if bucket == "hour" else F.col(bucket))
-    out = bucketed_running(with_bucket, ["account"], "__b",
-                           ["ts", "partition", "offset", "leg_order"], "amount", "balance_after")
+    by many tasks. If the `busy` accounts are named, only these are cut by the hour, and
+    `busy_legs`, which must hold all their legs, are all that hourly totals are made of."""
+    hour = utc_hour("ts") if bucket == "hour" else F.col(bucket)
+    cut = None
+    if busy is not None:
+        is_busy = F.col("account").isin(busy)
+        cut = busy_legs.filter(is_busy).withColumn("__b", hour)
+        hour = F.when(is_busy, hour)
+    out = bucketed_running(legs.withColumn("__b", hour), ["account"], "__b",
+                           ["ts", "partition", "offset", "leg_order"], "amount", "balance_after", cut=cut)
     return out.withColumn("balance_before", F.col("balance_after") - F.col("amount")).drop("__b")
 
 

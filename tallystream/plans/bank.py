@@ -43,7 +43,10 @@ def account_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Account statement: each leg with the balance before and after it."""
-    st = ledger.running_balances(ledger.split_legs(_transfers(spark, folder)))
+    # Copies in the log may only add to the busy accounts, which changes no balance.
+    busy = ledger.busy_accounts(read_table(spark, folder, "transfers"))
+    theirs = records(spark, folder, "transfers", F.col("from_account").isin(busy) | F.col("to_account").isin(busy))
+    st = ledger.running_balances(ledger.split_legs(_transfers(spark, folder)), busy=busy, busy_legs=ledger.split_legs(theirs))
     return st.select("account", "tx_id", "partition", "offset", "leg", "ts", to_double("amount").alias("amount"),
                      to_double("balance_before").alias("balance_before"), to_double("balance_after").alias("balance_after"))
 

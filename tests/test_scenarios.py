@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallystream.operators import changelog, charts, enrich, ledger, views
 from tallystream.operators.asof import asof_join
 from tallystream.operators.routing import route_amounts
+from tallystream.plans import bank
 from tallystream.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -164,3 +165,19 @@ def test_running_balance_splits_hot_account_by_hour(spark):
     st = ledger.running_balances(ledger.split_legs(tx)).filter("account = 'hot'").orderBy("ts").collect()
     assert [float(r["balance_after"]) for r in st] == [-(i + 1.0) for i in range(40)]
     assert all(float(r["balance_before"]) - float(r["balance_after"]) == 1.0 for r in st)
+
+
+def test_statement_cuts_only_busy_accounts_by_hour(spark, scratch):
+    # Made-up transfers: "hot" takes part in all; some have no amount or time, and the first come twice.
+    others, rows = [*(f"q{i}" for i in range(60)), None, "External"], []
+    for i in range(300):
+        pair = ("hot", others[i % 62]) if i % 3 else (others[i % 62], "hot")
+        rows.append((f"t{i}", *pair, None if i % 50 == 7 else i / 4, None, "CREATED", 0, i % 3, i, None if i % 40 == 9 else at(i * 7 % 301)))
+    spark.createDataFrame(rows + rows[:40], SCHEMAS["transfers"]).write.parquet(f"{scratch}/transfers.parquet")
+    busy = ledger.busy_accounts(spark.read.parquet(f"{scratch}/transfers.parquet"))
+    assert "hot" in busy and len(busy) <= 32
+    found = bank.running_balances(spark, scratch)
+    all_cut = ledger.running_balances(ledger.split_legs(spark.createDataFrame(rows, SCHEMAS["transfers"])))
+    columns = ["account", "partition", "offset", "leg", "balance_before", "balance_after"]
+    plain = [sorted((*r[:4], float(r[4]), float(r[5])) for r in df.select(columns).collect()) for df in (found, all_cut)]
+    assert plain[0] == plain[1] and len(plain[0]) > 500
