op4_toxicity: find each word's terms once and keep them as arrays

Symptom: Nearly all CPU time of toxicity scoring went into Python code that put a text's terms together one number at a time, and training hashed every word of every text anew.
Evidence: Over 0.51 GB of documents and labels it took 540 CPU seconds, 495 of them in Python tasks and 28 in the driver's training; half of the scoring time went into hashing words and adding their terms to sets one by one.
Fix: A task remembers the terms of words as arrays, for training as well, and joins and sorts them per text; training looks up the places of a text's terms once, not in every pass. Scores and the trained model stay the same to the last bit.
Effect: at 0.6 GB of input CPU 741 -> 570 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 51 -> 36 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6088 -> 3577 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 138 -> 82 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 280 -> 272 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -27,13 +27,28 @@ KNOWN_WORDS = 300_000  # words whose terms a task remembers at a time
 
 def word_terms(word: str) -> list[int]:
     """The hash buckets of a word's terms."""
-    found = [word, *(f"{word[:n]}*" for n in PREFIXES if len(word) >= n)]
-    return [xxhash.xxh32_intdigest(t.encode("utf-8", "replace")) % BUCKETS for t in found]
+    found = [word, *[word[:n] + "*" for n in PREFIXES if len(word) >= n]]
+    return [xxhash.xxh32_intdigest(t) % BUCKETS for t in found]
 
 
-def text_terms(text: str | None) -> list[int]:
-    """The distinct hash buckets of a text's terms, in order; none for a null."""
-    return sorted({t for word in set(WORDS.findall((text or "").lower())) for t in word_terms(word)})
+class TextTerms:
+    """Finds the terms of texts. As texts share most of their words, it remembers the terms of those it has met."""
+
+    def __init__(self) -> None:
+        self.known: dict[str, np.ndarray] = {}
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        """The distinct hash buckets of a text's terms, in order; none for a null."""
+        words = set(WORDS.findall((text or "").lower()))
+        if not words:
+            return np.zeros(0, np.int32)
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        for word in words.difference(self.known):
+            self.known[word] = np.array(word_terms(word), np.int32)
+        found = np.concatenate([self.known[word] for word in words])
+        found.sort()
+        return found[np.diff(found, prepend=-1) > 0]  # np.unique takes several times as long for so few
 
 
 @dataclass
@@ -44,12 +59,12 @@ class FactorizationMachine:
     weights: np.ndarray
     vectors: np.ndarray
 
-    def score(self, found: list[int]) -> float:
+    def score(self, found: np.ndarray) -> float:
         """The probability of label 1 for a text with the terms at these positions."""
         total = self.bias
-        if found:
-            v = self.vectors[found]
-            total += self.weights[found].sum() + 0.5 * ((v.sum(0) ** 2).sum() - (v ** 2).sum())
+        if len(found):
+            v = self.vectors.take(found, axis=0)
+            total += self.weights.take(found).sum() + 0.5 * ((v.sum(0) ** 2).sum() - (v ** 2).sum())
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
@@ -78,11 +93,11 @@ def fit(texts: list[list[int]], labels: np.ndarray, factors: int = 8, passes: in
     vectors = rng.normal(0, 0.01, (len(terms), factors)).astype(np.float32)
     weights[place[start.terms]], vectors[place[start.terms]] = start.weights, start.vectors
     share = np.where(labels == 1, 0.5 / positives, 0.5 / (len(labels) - positives)) * len(labels)
+    placed = [found[found >= 0] for found in (place[text] for text in texts)]
     for _ in range(passes):
         for row in rng.permutation(len(texts)):
-            found = place[texts[row]]
-            found = found[found >= 0]
-            w, v = weights[found], vectors[found]
+            found = placed[row]
+            w, v = weights.take(found), vectors.take(found, axis=0)
             both = v.sum(0)
             total = bias + w.sum() + 0.5 * ((both ** 2).sum() - (v ** 2).sum())
             error = float(share[row] * (1 / (1 + np.exp(-np.clip(total, -30, 30))) - labels[row]))
@@ -151,7 +166,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 6_000) -> Factorizat
     picked = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
               .groupBy("doc_id").agg(F.max("toxic").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-            .select("doc_id", "label", map_values(text_terms, "array<int>")("text").alias("terms"))
+            .select("doc_id", "label", map_values(TextTerms(), "array<int>")("text").alias("terms"))
             .limit(sample).toArrow().sort_by([("doc_id", "ascending")]))
     terms = rows["terms"].combine_chunks()
     starts = terms.offsets.to_numpy()
@@ -161,20 +176,13 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 6_000) -> Factorizat
 
 def scorer(model: FactorizationMachine):
     """A column function that scores whole texts."""
-    place = {int(t): i for i, t in enumerate(model.terms)}
-    known: dict[str, tuple[int, ...]] = {}
+    place = np.full(BUCKETS, -1, np.int32)
+    place[model.terms] = np.arange(len(model.terms))
+    text_terms = TextTerms()
 
     def score(text: str | None) -> float:
-        found: set[int] = set()
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        for word in set(WORDS.findall((text or "").lower())):
-            places = known.get(word)
-            if places is None:
-                places = known[word] = tuple(place[t] for t in word_terms(word) if t in place)
-            if places:
-                found.update(places)
-        return model.score(sorted(found))
+        found = place[text_terms(text)]
+        return model.score(found[found >= 0])
 
     return map_values(score, "double")
 
